@@ -23,10 +23,12 @@ def write_by_area(
 
     Range-partitioning on (area_id, sort keys) keeps every task's slice
     contiguous and bounded even when one area holds most rows; each file is
-    sorted by the sort keys.
+    sorted by the sort keys.  Without sort keys the rows are rebalanced by
+    area: adaptive execution splits a busy area over several tasks and packs
+    small areas together.
     """
     keys = ["area_id"] + (sort_cols or [])
-    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if sort_cols else df.repartition("area_id")
+    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if sort_cols else df.hint("rebalance", "area_id")
     (
         out.write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
