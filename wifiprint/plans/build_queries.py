@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wifiprint.config import BuildParams, as_date
+from wifiprint.config import PARTNER_BOX_TYPES, BuildParams, as_date
 from wifiprint.functions.numbers import integer_of
 from wifiprint.operators import access_points as ap
+from wifiprint.operators import partner
 from wifiprint.operators.areas import assign_areas, region_origin as _region_origin, region_table
 from wifiprint.operators.features import (
     KEY_TYPES,
@@ -273,3 +274,31 @@ def area_scan_columns() -> list[str]:
 
 def keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return keyed_features(_stationary(spark, sf_dir))
+
+
+# --- partner feed --------------------------------------------------------------
+
+def partner_wifi(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Partner rows with their packed Wi-Fi text unpacked."""
+    return partner.partner_wifi(_t(spark, sf_dir).partner_rows())
+
+
+def partner_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Partner rows in the good-scan shape."""
+    return partner.partner_feed_ingest(_t(spark, sf_dir).partner_rows())
+
+
+def source_union(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Good client scans plus every partner scan."""
+    t = _t(spark, sf_dir)
+    return partner.source_union(good_scans(t.wifi_scans(), P), partner.partner_feed_ingest(t.partner_rows()))
+
+
+def partner_area_scan_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Client and partner scans assigned to areas (box rule for feeds 1-5 and 60)."""
+    t = _t(spark, sf_dir)
+    union = partner.source_union(good_scans(t.wifi_scans(), P), partner.partner_feed_ingest(t.partner_rows()))
+    return assign_areas(
+        union, t.area_boxes(), t.area_polygons(),
+        box_types=PARTNER_BOX_TYPES, polygon_types=None, cell=P.area_join_cell,
+    )

@@ -322,6 +322,41 @@ SELECT area_id,
   use_yn
 FROM area_boxes"""
 
+# --- partner feed ------------------------------------------------------------------
+
+_PARTNER_WIFI = """coalesce(CAST(len(string_split(scanned_wifi_string, chr(9))) AS VARCHAR), '0') AS wifiinfocnt,
+  coalesce(list_transform(
+    list_filter(list_transform(string_split(scanned_wifi_string, chr(9)), lambda p: string_split(p, ',')), lambda a: len(a) = 4),
+    lambda a: struct_pack(apMACAddress := a[1], apSignalStrength := a[3], bandWidth := NULL::VARCHAR,
+                     rtt := NULL::VARCHAR, apSSID := a[2], channel := a[4])), []) AS wifiinfo"""
+
+_PARTNER = f"""
+partner AS (SELECT
+    CASE WHEN regexp_full_match(substr(ts_local, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         THEN TRY_CAST(substr(ts_local, 1, 10) AS DATE) END AS collect_dt,
+    ts_local AS collecttime, device AS msmodel, '2' AS in_out_none, '60' AS collecttype,
+    struct_pack(lon := {_num('lng', 'DECIMAL(16,12)')}, lat := {_num('lat', 'DECIMAL(16,12)')}) AS gt_point,
+    lat AS gt_latitude, lng AS gt_longitude, {_PARTNER_WIFI}
+  FROM partner_rows)"""
+
+_UNION = f"""
+win AS (SELECT * FROM wifi_scans WHERE collect_dt BETWEEN {WINDOW_LO} AND {WINDOW_HI}),
+good AS (SELECT {_GOOD_COLS} FROM win WHERE {_PASS}), {_PARTNER},
+good_id AS (SELECT *, row_number() OVER () AS rid FROM (SELECT * FROM good UNION ALL BY NAME SELECT * FROM partner))"""
+
+PARTNER_WIFI = f"""
+SELECT pid, ts_local, {_PARTNER_WIFI} FROM partner_rows"""
+
+PARTNER_FEED_INGEST = f"""WITH {_PARTNER}
+SELECT * FROM partner"""
+
+SOURCE_UNION = f"""WITH {_UNION}
+SELECT * EXCLUDE (rid) FROM good_id"""
+
+PARTNER_AREA_SCAN_BUILD = f"""WITH {_UNION}, {_BOXES.format(box_filter="WHERE g.collecttype IN ('1','2','3','4','5','60')")},
+{_POLYGONS}
+SELECT {_AREA_COLS} FROM box_hits UNION ALL SELECT {_AREA_COLS} FROM poly_hits"""
+
 ORACLES = {
     "date_window_filter": DATE_WINDOW_FILTER,
     "gt_quality_filter": GT_QUALITY_FILTER,
@@ -353,4 +388,8 @@ ORACLES = {
     "dataset_split_summary": DATASET_SPLIT_SUMMARY,
     "region_origin": REGION_ORIGIN,
     "region_csv_read": REGION_CSV_READ,
+    "partner_wifi": PARTNER_WIFI,
+    "partner_feed_ingest": PARTNER_FEED_INGEST,
+    "source_union": SOURCE_UNION,
+    "partner_area_scan_build": PARTNER_AREA_SCAN_BUILD,
 }
