@@ -177,16 +177,14 @@ def _layout_steps(tokens: Column, n: Column) -> list[list[Step]]:
     ]
 
 
-LAYOUT_COLUMNS = [name for level in _layout_steps(F.lit(None), F.lit(0)) for name, _ in level]
-
-
 def validated(lines: DataFrame, ascii_only: bool = False) -> DataFrame:
     """Tokenized lines with the offsets and counts of every section and
     ``reason``: the first failing check, or NULL for a valid line."""
     tokens = log_tokenize(lines, ascii_only)
-    layout = bound_struct(_layout_steps(F.col("tokens"), F.col("n_tokens")))
-    return tokens.withColumn("_L", layout).select(
-        *tokens.columns, *[F.col(f"_L.{c}").alias(c) for c in LAYOUT_COLUMNS]
+    steps = _layout_steps(F.col("tokens"), F.col("n_tokens"))
+    names = [name for level in steps for name, _ in level]
+    return tokens.withColumn("_L", bound_struct(steps)).select(
+        *tokens.columns, *[F.col(f"_L.{c}").alias(c) for c in names]
     )
 
 

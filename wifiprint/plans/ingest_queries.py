@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wifiprint.config import DEFAULT_ZONE
 from wifiprint.functions.numbers import strip_ws
 from wifiprint.operators import client_log as cl
+from wifiprint.operators import tagged_log as tl
 from wifiprint.plans import ingest
 from wifiprint.sources.raw_logs import delivery_day, delivery_folder, raw_log_scan as _raw_log_scan, selected
 from wifiprint.sources.tables import Tables, run_dir
@@ -112,3 +113,33 @@ def ingest_file_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         "file_path", delivery_day(path).alias("day"), delivery_folder(path).alias("folder"),
         selected(path).alias("selected"), "n_lines", "n_valid", "n_rejected", "n_blank",
     )
+
+
+# --- tagged feed -----------------------------------------------------------------
+
+def _tagged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Tables(spark, sf_dir).tagged_lines()
+
+
+def tagged_log_assemble(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per scan emitted by a well-formed tagged-feed block."""
+    return tl.tagged_log_assemble(_tagged(spark, sf_dir))
+
+
+def tagged_log_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Assembled tagged scans mapped onto scan-table columns."""
+    return tl.tagged_log_normalize(tl.tagged_log_assemble(_tagged(spark, sf_dir)), DEFAULT_ZONE)
+
+
+def tagged_log_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest every tagged-feed file into a new scan table; one row per stored scan."""
+    root = run_dir(spark, "tagged_ingest")
+    return ingest.tagged_log_ingest(_tagged(spark, sf_dir), f"{root}/scans", f"{root}/rejects")
+
+
+def tagged_reject_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orphan lines and malformed blocks, written partitioned by reason and read back."""
+    rejects = tl.tagged_rejects(_tagged(spark, sf_dir))
+    path = f"{run_dir(spark, 'rejects')}/tagged"
+    rejects.write.mode("overwrite").partitionBy("reason").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path).select(*tl.REJECT_COLUMNS)
