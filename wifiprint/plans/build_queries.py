@@ -23,6 +23,7 @@ from wifiprint.operators.features import (
     feature_cast as _feature_cast,
     keyed_features,
 )
+from wifiprint.operators.positioning import knn_positions, point_vectors
 from wifiprint.operators.quality import date_window_filter as _window, gt_quality_filter as _quality, good_scans
 from wifiprint.plans import dataset as ds
 from wifiprint.schema import AREA_SCAN_FIELDS
@@ -302,3 +303,11 @@ def partner_area_scan_build(spark: SparkSession, sf_dir: str) -> DataFrame:
         union, t.area_boxes(), t.area_polygons(),
         box_types=PARTNER_BOX_TYPES, polygon_types=None, cell=P.area_join_cell,
     )
+
+
+# --- dataset check -----------------------------------------------------------------
+
+def knn_fingerprint_position(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Validation points positioned from their 3 nearest training points in signal space."""
+    parts = _parts(spark, sf_dir)
+    return knn_positions(point_vectors(parts["rssi"]), parts["points"], k=3)
