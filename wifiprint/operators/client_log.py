@@ -47,14 +47,18 @@ def _int(c: Column) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("long"))
 
 
-def log_tokenize(lines: DataFrame, ascii_only: bool = False) -> DataFrame:
-    """Adds ``tokens`` and ``n_tokens``: the line trimmed of outer white space
-    (and, with ``ascii_only``, stripped of '"' and non-ASCII characters) split
-    at every '|', empty tokens kept."""
-    text = F.regexp_replace(F.col("line"), _OUTER_WS, "")
+def tokens_of(line: Column, ascii_only: bool = False) -> Column:
+    """The line trimmed of outer white space (and, with ``ascii_only``, stripped
+    of '"' and non-ASCII characters) split at every '|', empty tokens kept."""
+    text = F.regexp_replace(line, _OUTER_WS, "")
     if ascii_only:
         text = F.regexp_replace(text, r'["]|[^\x00-\x7F]', "")
-    return lines.withColumn("tokens", F.split(text, r"\|", -1)).withColumn(
+    return F.split(text, r"\|", -1)
+
+
+def log_tokenize(lines: DataFrame, ascii_only: bool = False) -> DataFrame:
+    """Adds ``tokens`` and ``n_tokens`` (see :func:`tokens_of`)."""
+    return lines.withColumn("tokens", tokens_of(F.col("line"), ascii_only)).withColumn(
         "n_tokens", F.size("tokens")
     )
 
@@ -69,7 +73,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 Step = tuple[str, Callable[[dict[str, Column]], Column]]
 
 
-def bound_struct(levels: list[list[Step]]) -> Column:
+def bound_struct(levels: list[list[Step]], outer: dict[str, Column] | None = None) -> Column:
     """A struct of named values computed in levels, each level from the earlier ones.
 
     Offsets of a line depend on each other in a chain; written as successive
@@ -78,13 +82,15 @@ def bound_struct(levels: list[list[Step]]) -> Column:
     with :func:`let`, so later levels refer to its values by lambda variables.
     Within a level a value may use the level's earlier values, which are
     inlined; levels are kept few because the analyzer's cost grows with the
-    nesting depth of lambdas.
+    nesting depth of lambdas.  ``outer`` values (already bound) are added to
+    the struct as they are.
     """
     names = [name for level in levels for name, _ in level]
+    extra = outer or {}
 
     def build(i: int, env: dict[str, Column]) -> Column:
         if i == len(levels):
-            return F.struct(*[env[name].alias(name) for name in names])
+            return F.struct(*[v.alias(k) for k, v in extra.items()], *[env[name].alias(name) for name in names])
         local = dict(env)
         for name, fn in levels[i]:
             local[name] = fn(local)
@@ -178,13 +184,20 @@ def _layout_steps(tokens: Column, n: Column) -> list[list[Step]]:
 
 
 def validated(lines: DataFrame, ascii_only: bool = False) -> DataFrame:
-    """Tokenized lines with the offsets and counts of every section and
-    ``reason``: the first failing check, or NULL for a valid line."""
-    tokens = log_tokenize(lines, ascii_only)
-    steps = _layout_steps(F.col("tokens"), F.col("n_tokens"))
-    names = [name for level in steps for name, _ in level]
-    return tokens.withColumn("_L", bound_struct(steps)).select(
-        *tokens.columns, *[F.col(f"_L.{c}").alias(c) for c in names]
+    """Lines with ``tokens``, ``n_tokens``, the offsets and counts of every
+    section and ``reason``: the first failing check, or NULL for a valid line.
+
+    The tokens are bound inside the same expression as the layout, so a filter
+    on ``reason`` that Spark pushes towards the scan still splits each line
+    once instead of once per token it reads.
+    """
+    names = [name for level in _layout_steps(F.col("tokens"), F.col("n_tokens")) for name, _ in level]
+    layout = let(
+        tokens_of(F.col("line"), ascii_only),
+        lambda t: let(F.size(t), lambda n: bound_struct(_layout_steps(t, n), {"tokens": t, "n_tokens": n})),
+    )
+    return lines.withColumn("_L", layout).select(
+        *lines.columns, *[F.col(f"_L.{c}").alias(c) for c in ["tokens", "n_tokens", *names]]
     )
 
 
