@@ -15,6 +15,7 @@ from wifiprint.config import PARTNER_BOX_TYPES, BuildParams, as_date
 from wifiprint.functions.numbers import integer_of
 from wifiprint.operators import access_points as ap
 from wifiprint.operators import partner
+from wifiprint.operators.ap_refine import ap_location_refine as _ap_location_refine, refine_input
 from wifiprint.operators.areas import assign_areas, region_origin as _region_origin, region_table
 from wifiprint.operators.features import (
     KEY_TYPES,
@@ -311,3 +312,9 @@ def knn_fingerprint_position(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Validation points positioned from their 3 nearest training points in signal space."""
     parts = _parts(spark, sf_dir)
     return knn_positions(point_vectors(parts["rssi"]), parts["points"], k=3)
+
+
+def ap_location_refine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Signal-weighted, median-trimmed position of every kept AP per area."""
+    obs = stage_write(refine_input(_stationary(spark, sf_dir)), f"{run_dir(spark, 'refine')}/observations")
+    return _ap_location_refine(obs)
