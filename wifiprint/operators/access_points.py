@@ -4,7 +4,7 @@ Every per-AP statistic is a constant-size aggregate (count, sum, min, max,
 average), so Spark combines it map-side before the shuffle and a hot AP never
 sends its rows to one task.  Stage 3 and stage 4 need the observations joined
 to their group's statistics only once: the support filter, the centre and the
-movable-AP verdict are all decided on the small per-group table first.
+movable-AP decision are all decided on the small per-group table first.
 """
 
 from __future__ import annotations
@@ -182,7 +182,7 @@ def stationary_observation_build(
 ) -> DataFrame:
     """Stages 3 and 4 in one pass over the observations.
 
-    The movable verdict is computed on the supported groups' snapped ranges
+    The movable decision is computed on the supported groups' snapped ranges
     (min and max compose), then removed from the small group table with an
     anti join, so the observations are joined once.
     """
