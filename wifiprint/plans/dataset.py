@@ -10,6 +10,7 @@ table and the six outputs never re-run the upstream plan.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from wifiprint.operators.access_points import (
 )
 from wifiprint.operators.areas import assign_areas, region_origin
 from wifiprint.operators.features import POINT_COLUMNS, dataset_parts
-from wifiprint.operators.quality import good_scans
+from wifiprint.operators.quality import date_window_filter, good_scans
 from wifiprint.sources.sinks import read_by_area, stage_write, write_by_area
 from wifiprint.sources.tables import has_success_marker
 
@@ -88,18 +89,27 @@ def fingerprint_dataset(
     keywords: DataFrame | list[str],
     out_root: str,
     params: BuildParams = BuildParams(),
+    staged_area_scans: DataFrame | None = None,
 ) -> str:
     """Build and overwrite the six tables of one run date; returns their folder.
 
     Layout: ``ap``, ``train/tp``, ``validation/tp``, ``train/rssi``,
     ``validation/rssi`` and ``train/MIN``, each partitioned by ``area_id``.
+    ``staged_area_scans``, when given, holds area scans of a period covering
+    this run's window (see :func:`dataset_backfill`); ``scans`` is then unused.
     """
     folder = dataset_folder(out_root, params.as_of, params)
     words = blocklist_keywords(keywords)
-    stationary = stage_write(
-        stationary_observations(scans, boxes, polygons, words, params),
-        f"{folder}/_stage/stationary",
-    )
+    if staged_area_scans is None:
+        stationary_plan = stationary_observations(scans, boxes, polygons, words, params)
+    else:
+        windowed = date_window_filter(
+            staged_area_scans, params.as_of, params.window_begin_days, params.window_end_days
+        )
+        stationary_plan = stationary_observation_build(
+            ssid_blocklist_filter(wifi_explode(windowed), words), params
+        )
+    stationary = stage_write(stationary_plan, f"{folder}/_stage/stationary")
     parts = dataset_parts(stationary, params)
     points = parts["points"].persist()
     aps = parts["aps"].persist()
@@ -184,21 +194,35 @@ def dataset_backfill(
     params: BuildParams = BuildParams(),
 ) -> list[tuple[dt.date, str]]:
     """Build every run date from ``first`` to ``last``; dates whose folder is
-    complete are skipped, so a rerun after a stop resumes where it stopped."""
+    complete are skipped, so a rerun after a stop resumes where it stopped.
+
+    Quality filtering and area assignment do not depend on the run date, so
+    they run once, over the union of all windows, into a stage table
+    partitioned by ``collect_dt``; each date then reads only its own window's
+    partitions instead of filtering and joining the same scans again.
+    """
     words = blocklist_keywords(keywords)
-    done = []
+    days = []
     day = first
     while day <= last:
-        p = _with_as_of(params, day)
-        folder = dataset_folder(out_root, day, p)
-        if not is_complete(spark, folder):
-            fingerprint_dataset(spark, scans, boxes, polygons, words, out_root, p)
-        done.append((day, folder))
+        days.append(day)
         day += dt.timedelta(days=1)
-    return done
+    pending = [d for d in days if not is_complete(spark, dataset_folder(out_root, d, _with_as_of(params, d)))]
+    if pending:
+        span = replace(
+            params, as_of=max(pending),
+            window_begin_days=params.window_begin_days + (max(pending) - min(pending)).days,
+        )
+        staged_path = f"{out_root.rstrip('/')}/_stage/area_scans/{min(pending).isoformat()}_{max(pending).isoformat()}"
+        plan = area_scans(scans, boxes, polygons, span)
+        plan.hint("rebalance", "collect_dt").write.mode("overwrite").partitionBy("collect_dt").parquet(staged_path)
+        staged = spark.read.schema(plan.schema).parquet(staged_path).select(*plan.columns)
+        for d in pending:
+            fingerprint_dataset(
+                spark, scans, boxes, polygons, words, out_root, _with_as_of(params, d), staged_area_scans=staged,
+            )
+    return [(d, dataset_folder(out_root, d, _with_as_of(params, d))) for d in days]
 
 
 def _with_as_of(params: BuildParams, as_of: dt.date) -> BuildParams:
-    from dataclasses import replace
-
     return replace(params, as_of=as_of)
