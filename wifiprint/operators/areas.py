@@ -7,10 +7,10 @@ test (inclusive box bounds, strict polygon interior) then runs only on the
 candidate pairs.  A point lies in exactly one cell, so no pair is produced
 twice.
 
-The area side is a dimension table (hundreds to thousands of areas).  The join
-has equi-keys, so Catalyst broadcasts it when its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise falls back to a
-sort-merge join, where adaptive execution splits a hot cell's partition.
+The area side is a dimension table (hundreds to thousands of areas).  Its
+cell rows are counted before the join: up to ``MAX_BROADCAST_CELLS`` it is
+broadcast, beyond that the join is a sort-merge join, where adaptive
+execution splits a hot cell's partition.
 Boxes and polygons share one cell table, so scans are read and joined once.
 """
 
@@ -141,6 +141,10 @@ def area_cells(
     )
 
 
+# Broadcast the area cell table only up to this many rows (each a few hundred bytes).
+MAX_BROADCAST_CELLS = 500_000
+
+
 def _in_types(types: Iterable[str] | None) -> Column:
     if types is None:
         return F.lit(True)
@@ -163,7 +167,10 @@ def assign_areas(
     Polygon rule: the point strictly inside the ring, for ``polygon_types``
     (every feed when None).  A scan in k areas gives k rows, duplicates kept.
     """
-    cells = area_cells(boxes, polygons, cell).alias("a")
+    cells = area_cells(boxes, polygons, cell)
+    if cells.count() <= MAX_BROADCAST_CELLS:
+        cells = F.broadcast(cells)
+    cells = cells.alias("a")
     lat, lon = F.col("s.gt_point.lat"), F.col("s.gt_point.lon")
     s = scans.withColumns({
         "_cell_lat": _degree_cell(F.col("gt_point.lat"), cell),
