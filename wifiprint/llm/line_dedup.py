@@ -44,9 +44,11 @@ def drop_repeated_lines(
     long_lines = F.filter(
         _lines(F.col("text")), lambda x: F.length(F.btrim(x, F.lit(WHITE_SPACE))) >= min_chars
     )
+    # The outer form keeps Spark from hashing all lines once more for a filter on empty arrays.
     held = (
         docs.where("doc_id is not null and text is not null")
-        .select("doc_id", F.explode(F.array_distinct(F.transform(long_lines, _key_hash))).alias("line"))
+        .select("doc_id", F.explode_outer(F.array_distinct(F.transform(long_lines, _key_hash))).alias("line"))
+        .where("line is not null")
     )
     repeated = (
         held.groupBy("line")
