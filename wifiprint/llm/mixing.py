@@ -102,7 +102,7 @@ def mix_copies(
     )
     taken = []
     for i in range(len(_CLASSES)):
-        rate = F.least(F.greatest(F.col("open") / F.col("left"), F.lit(0.0)), F.lit(float(max_copies)))
+        rate = F.least(F.greatest(F.try_divide(F.col("open"), F.col("left")), F.lit(0.0)), F.lit(float(max_copies)))
         sums = F.coalesce(rate, F.lit(0.0))
         copies = F.floor(sums * F.col("rank") + offset) - F.floor(sums * (F.col("rank") - 1) + offset)
         now = (

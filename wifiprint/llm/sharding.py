@@ -70,7 +70,7 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         if rest.isEmpty():
             return reduce(DataFrame.unionByName, done)
     numbered = running_totals(rest, ["hash", "bytes"], [F.asc("doc_id")], {"number": F.lit(1)})
-    together = F.greatest(F.lit(1), F.floor(F.lit(limit) / F.col("bytes")))
+    together = F.greatest(F.lit(1), F.floor(F.lit(limit) / F.greatest("bytes", F.lit(1))))
     part = F.floor((F.col("number") - 1) / together)
     name = F.concat(F.lpad(F.bin("hash"), _HASH_BITS, "0"), F.lit("+"), part.cast("string"))
     numbered = numbered.withColumn("shard", name)
