@@ -18,17 +18,17 @@ SHINGLE_WORDS = 5
 #: Two documents are near duplicates from this share of common shingles on.
 SIMILARITY = 0.8
 
-#: A sketch has 64 places, in 16 bands of 4. At similarity 0.8 two documents share a band with
-#: a probability of 0.9998.
-_PLACES, _BAND = 64, 4
-#: Estimates scatter by 0.05, so pairs from this share of equal places on are verified.
-_ESTIMATE = SIMILARITY - 0.2
+#: A sketch has 256 places, the first 64 of them in 16 bands of 4. At similarity 0.8 two
+#: documents share a band with a probability of 0.9998.
+_PLACES, _BANDS, _BAND = 256, 16, 4
+#: Estimates scatter by 0.025, so pairs from this share of equal places on are verified.
+_ESTIMATE = SIMILARITY - 0.08
 #: Sketches compared with each other at a time.
 _BLOCK = 1024
 
 
 def sketch(values: np.ndarray, rows: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
-    """ProbMinHash of ``n`` weighted sets: for each of 64 places, a hash of the element that
+    """ProbMinHash of ``n`` weighted sets: for each of 256 places, a hash of the element that
     arrives there first.
 
     Every element arrives again and again, after exponential waits that are shorter the more it
@@ -51,17 +51,17 @@ def sketch(values: np.ndarray, rows: np.ndarray, weights: np.ndarray, n: int) ->
 
 
 def _sketches(texts: pa.Array) -> pa.Array:
-    """Sketch and band hashes of each text, null where it has no words."""
+    """Sketch, with one byte of each place, and band hashes of each text, null where it has no words."""
     parts = []
     for part in slices(texts):
         value, row, count = distinct(*shingles(split_words(part), SHINGLE_WORDS))
         places = sketch(value, row, 1 + np.log(count), len(part))
-        bands = places.reshape(len(part), -1, _BAND)
+        bands = places[:, : _BANDS * _BAND].reshape(len(part), _BANDS, _BAND)
         own = np.zeros(bands.shape[:2], dtype=np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)
         for i in range(_BAND):
             own = mix(own * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, i])
         empty = np.bincount(row, minlength=len(part)) == 0
-        signature = [None if e else s.tobytes() for s, e in zip((places >> np.uint64(32)).astype("<u4"), empty, strict=True)]
+        signature = [None if e else s.tobytes() for s, e in zip(places.astype(np.uint8), empty, strict=True)]
         cuts = np.arange(len(part) + 1, dtype=np.int32) * own.shape[1]
         parts.append(
             pa.StructArray.from_arrays(
@@ -103,10 +103,9 @@ def _across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs that look similar, share a bucket and are in different groups so far.
 
     Per bucket, the documents outside the group of its smallest id are compared with all
-    others by their sketches. Large buckets are cut into blocks for that. For each such document
-    the most similar one of every other group in a block is returned."""
+    others by their sketches. Large buckets are cut into blocks for that."""
     members = buckets.join(groups, F.col("id") == F.col("node"), "left").select(
-        "bucket", "id", "signature", F.coalesce("component", "id").alias("group")
+        "bucket", "band", "id", "signature", F.coalesce("component", "id").alias("group")
     )
     about = (
         members.groupBy("bucket")
@@ -116,30 +115,27 @@ def _across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     )
     rows = saved(members.join(about, "bucket"), "open_buckets")
     own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    everyone = rows.select("bucket", own_block.alias("block"), "id", "signature", "group", F.lit(False).alias("asks"))
+    everyone = rows.select("bucket", "band", own_block.alias("block"), "id", "signature", "group", F.lit(False).alias("asks"))
     askers = rows.where("`group` <> main").select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "signature", "group", F.lit(True).alias("asks")
+        "bucket", "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "signature", "group", F.lit(True).alias("asks")
     )
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
-        places = np.frombuffer(b"".join(table.column("signature").to_pylist()), "<u4").reshape(len(asks), _PLACES)
-        ids = table.column("id").to_numpy()
-        group = np.unique(table.column("group").to_numpy(), return_inverse=True)[1]
-        order = np.argsort(group[~asks], kind="stable")
-        others, of_group, other_ids = places[~asks][order], group[~asks][order], ids[~asks][order]
-        starts = np.flatnonzero(np.append(True, of_group[1:] != of_group[:-1])) if len(order) else []
+        places = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(asks), _PLACES)
+        ids, band = table.column("id").to_numpy(), table.column("band")[0].as_py()
+        group = table.column("group").to_numpy()
+        others, of_group, other_ids = places[~asks], group[~asks], ids[~asks]
         found: list[np.ndarray] = [np.empty((0, 2), dtype=np.int64)]
-        if len(order):
-            for asker, own, name in zip(places[asks], group[asks], ids[asks], strict=True):
-                # the most similar document of each group; its place is kept in the low digits
-                alike = (others == asker).sum(axis=1) * (len(order) + 1) + np.arange(len(order))
-                best = np.maximum.reduceat(alike, starts)
-                good = (best // (len(order) + 1) >= _ESTIMATE * _PLACES) & (of_group[starts] != own)
-                partner = other_ids[best[good] % (len(order) + 1)]
-                found.append(np.column_stack([np.minimum(partner, name), np.maximum(partner, name)]))
+        for asker, own, name in zip(places[asks], group[asks], ids[asks], strict=True):
+            equal = others == asker
+            alike = np.flatnonzero((np.count_nonzero(equal, axis=1) >= _ESTIMATE * _PLACES) & (of_group != own))
+            # A pair that shares several buckets counts in the first of them only.
+            first = equal[alike, : _BANDS * _BAND].reshape(len(alike), _BANDS, _BAND).all(axis=2).argmax(axis=1)
+            partner = other_ids[alike[first == band]]
+            found.append(np.column_stack([np.minimum(partner, name), np.maximum(partner, name)]))
         pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0].astype(np.int64), "b": pairs[:, 1].astype(np.int64)})
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return everyone.unionByName(askers).groupBy("bucket", "block").applyInArrow(compare, "a long, b long").distinct()
 
@@ -165,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     copies = saved(some.groupBy("content").agg(F.min("doc_id").alias("first")), "copies")
     single = some.join(copies.select(F.col("first").alias("doc_id"), F.col("content").alias("of")), "doc_id").where("content = of")
     banded = saved(
-        single.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "signature", F.explode("bands").alias("bucket")), "bands"
+        single.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "signature", F.posexplode("bands").alias("band", "bucket")), "bands"
     )
     shared = banded.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("size")).where("size > 1").drop("size")
     buckets = saved(banded.join(shared, "bucket"), "buckets")
