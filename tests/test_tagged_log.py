@@ -45,18 +45,21 @@ def sequential_fold(rows):
         for b in blocks:
             bad = any(t[0] == "4" and (len(t) < 7 or not INT.match(t[5])) for _, t in b)
             if bad:
-                rejects.append((path, b[0][0], b[-1][0], "bad_ap_line", len(b)))
+                if any(t[0] == "M9" for _, t in b):
+                    rejects.append((path, b[0][0], b[-1][0], "bad_ap_line", len(b)))
                 continue
             wifi = [(_tok(t, 1), _tok(t, 3), "", _tok(t, 6), _tok(t, 2), str(int(t[5]) + 1)) for _, t in b if t[0] == "4"]
             mag = [tuple(t[i] if i < len(t) else None for i in (1, 2, 3)) for _, t in b if t[0] == "M4"]
+            conn = [""] * 6
             for m9_no, m9 in b:
                 if m9[0] != "M9":
                     continue
+                if len(m9) > 6:
+                    conn = m9[1:7]
                 vals = []
                 for _, tag, i in SCALARS:
                     before = [t for no, t in b if t[0] == tag and no < m9_no]
                     vals.append(_tok(before[-1], i) if before else "")
-                conn = [_tok(m9, k) if len(m9) > 6 else "" for k in range(1, 7)]
                 scans.append((path, b[0][0], m9_no, *vals, *conn, tuple(wifi), tuple(mag)))
     return scans, rejects
 
@@ -106,3 +109,16 @@ def test_normalized_time(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.collecttime, str(r.collect_dt), r.wifiinfo[0].channel, r.magneticDataCnt) == ("1704121200", "2024-01-02", "6", 0)
+
+
+def test_short_m9_keeps_the_connected_ap_and_rejects_need_an_m9(spark):
+    from wifiprint.operators.tagged_log import tagged_log_assemble, tagged_rejects
+
+    # Made-up feed lines for the test.
+    start = "1,37.5,127.0,12,x,x,2,2024-01-02 00:00:00"
+    text = [start, "M9,1,aa:bb:cc:dd:ee:ff,net,6,-50,72", "M9", start, "M9", start, "4,short", start, "4,short", "M9"]
+    lines = spark.createDataFrame([("a.csv", i + 1, x) for i, x in enumerate(text)], "file_path string, line_no long, line string")
+    rows = {r.m9_line_no: (r.conn_flag, r.conn_mac, r.conn_speed) for r in tagged_log_assemble(lines).collect()}
+    full = ("1", "aa:bb:cc:dd:ee:ff", "72")
+    assert rows == {2: full, 3: full, 5: ("", "", "")}
+    assert [(r.first_line_no, r.last_line_no, r.reason, r.n_lines) for r in tagged_rejects(lines).collect()] == [(8, 10, "bad_ap_line", 3)]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Seconds around 1970 that a timestamp can hold in every time zone.
+_MOST_SECONDS = 9_223_372_036_854 - 86_400
 LOCAL_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
@@ -18,8 +20,9 @@ def _epoch_ntz() -> Column:
 
 
 def utc_wall_clock(epoch_seconds: Column) -> Column:
-    """Epoch seconds (a long) as the UTC wall clock, a TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", epoch_seconds, _epoch_ntz())
+    """Epoch seconds (a long) as the UTC wall clock, a TIMESTAMP_NTZ; NULL outside its range."""
+    known = F.when(epoch_seconds.between(-_MOST_SECONDS, _MOST_SECONDS), epoch_seconds)
+    return F.timestamp_add("SECOND", known, _epoch_ntz())
 
 
 def local_wall_clock_of_epoch(epoch_seconds: Column, zone: str) -> Column:

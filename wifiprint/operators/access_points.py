@@ -22,8 +22,8 @@ from wifiprint.functions.text import contains_any
 from wifiprint.schema import OBSERVATION_FIELDS
 
 AP_GROUP = ["area_id", "apMACAddress", "apSSID"]
-# Largest keyword list accepted: it becomes a literal predicate in every task.
-MAX_KEYWORDS = 10_000
+# Up to so many keywords are tested one by one; beyond, parts of the SSID are looked up.
+_FEW_KEYWORDS = 100
 
 
 def wifi_explode(area_scans: DataFrame) -> DataFrame:
@@ -34,24 +34,23 @@ def wifi_explode(area_scans: DataFrame) -> DataFrame:
 
 
 def blocklist_keywords(keywords: DataFrame | list[str]) -> list[str]:
-    """Non-blank keywords, lower-cased and de-duplicated.
-
-    A keyword table is configuration, but its size is still checked before it
-    is turned into a predicate that every task evaluates.
-    """
+    """Non-blank keywords, lower-cased and de-duplicated."""
     if isinstance(keywords, DataFrame):
-        probe = (
-            keywords.select(F.lower(F.col("keyword")).alias("k"))
-            .where(F.col("k").isNotNull() & (F.col("k") != ""))
-            .distinct()
-            .take(MAX_KEYWORDS + 1)
-        )
-        if len(probe) > MAX_KEYWORDS:
-            raise ValueError(f"more than {MAX_KEYWORDS} SSID keywords")
-        words = [r["k"] for r in probe]
-    else:
-        words = [k.lower() for k in keywords if k]
-    return sorted(set(words))
+        keywords = [r["keyword"] for r in keywords.select("keyword").distinct().collect()]
+    return sorted({k.lower() for k in keywords if k and k.strip()})
+
+
+def _holds_any(ssid: Column, keywords: list[str]) -> Column:
+    """Whether the lower-cased SSID contains one of many keywords: its parts of the keywords'
+    lengths are looked up in a hash set, so the cost depends on the SSID, not on the list."""
+    text = F.lower(ssid)
+    lengths = F.array(*[F.lit(n) for n in sorted({len(k) for k in keywords})])
+    return F.exists(
+        F.filter(lengths, lambda n: n <= F.length(text)),
+        lambda n: F.exists(
+            F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, n).isin(keywords)
+        ),
+    )
 
 
 def ssid_blocklist_filter(obs: DataFrame, keywords: list[str]) -> DataFrame:
@@ -60,7 +59,8 @@ def ssid_blocklist_filter(obs: DataFrame, keywords: list[str]) -> DataFrame:
     if not keywords:
         return obs
     ssid = F.col("apSSID")
-    return obs.where(ssid.isNotNull() & ~contains_any(ssid, keywords))
+    blocked = contains_any(ssid, keywords) if len(keywords) <= _FEW_KEYWORDS else _holds_any(ssid, keywords)
+    return obs.where(ssid.isNotNull() & ~blocked)
 
 
 def _lon() -> Column:

@@ -148,7 +148,7 @@ def _layout_steps(tokens: Column, n: Column) -> list[list[Step]]:
         [("wifi_n_raw", lambda e: _int(tok(54)))],
         [
             ("wifi_ok", lambda e: F.coalesce(
-                e["wifi_n_raw"].isNotNull() & (e["wifi_n_raw"] >= 0) & (n >= F.lit(55) + e["wifi_n_raw"] * 6),
+                e["wifi_n_raw"].isNotNull() & (e["wifi_n_raw"] >= 0) & (e["wifi_n_raw"] <= F.floor((n - 55) / 6)),
                 F.lit(False),
             )),
             ("wifi_n", lambda e: F.when(e["wifi_ok"], e["wifi_n_raw"].cast("int")).otherwise(0)),
