@@ -10,6 +10,7 @@ table and the six outputs never re-run the upstream plan.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,10 @@ SPLITS = ("train", "validation")
 COMPLETE_MARKER = "_build_complete"
 
 
+# Run dates that a backfill builds at the same time.
+DATES_AT_ONCE = 8
+
+
 def area_scans(
     scans: DataFrame, boxes: DataFrame, polygons: DataFrame, params: BuildParams = BuildParams()
 ) -> DataFrame:
@@ -217,10 +222,17 @@ def dataset_backfill(
         plan = area_scans(scans, boxes, polygons, span)
         plan.hint("rebalance", "collect_dt").write.mode("overwrite").partitionBy("collect_dt").parquet(staged_path)
         staged = spark.read.schema(plan.schema).parquet(staged_path).select(*plan.columns)
-        for d in pending:
-            fingerprint_dataset(
-                spark, scans, boxes, polygons, words, out_root, _with_as_of(params, d), staged_area_scans=staged,
-            )
+        # One date's small jobs leave most of a cluster idle, so several dates are built side by side.
+        with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
+            builds = [
+                pool.submit(
+                    fingerprint_dataset, spark, scans, boxes, polygons, words, out_root, _with_as_of(params, d),
+                    staged_area_scans=staged,
+                )
+                for d in pending
+            ]
+            for build in builds:
+                build.result()
     return [(d, dataset_folder(out_root, d, _with_as_of(params, d))) for d in days]
 
 
