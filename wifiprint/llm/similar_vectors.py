@@ -188,7 +188,7 @@ def similar_vectors(vectors: DataFrame, column: str = "embedding", cosine: float
         ),
         "placed_vectors",
     )
-    # The members and the searchers of a large list are both cut into blocks, and each block of one meets each of the other.
+    # One row per list, so at most 4096 are broadcast. The members and the searchers of a large list are both cut into blocks, and each block of one meets each of the other.
     sizes = placed.groupBy("list").agg(
         F.ceil(F.count_if(~F.col("asks")) / _BLOCK).cast("int").alias("member_blocks"),
         F.ceil(F.count_if("asks") / (4 * _BLOCK)).cast("int").alias("search_blocks"),
@@ -196,7 +196,7 @@ def similar_vectors(vectors: DataFrame, column: str = "embedding", cosine: float
     own = lambda blocks: F.array(F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int"))
     every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
     spread = (
-        placed.join(sizes, "list")
+        placed.join(F.broadcast(sizes), "list")
         .withColumn("member_block", F.explode(F.when(F.col("asks"), every("member_blocks")).otherwise(own("member_blocks"))))
         .withColumn("search_block", F.explode(F.when(F.col("asks"), own("search_blocks")).otherwise(every("search_blocks"))))
         .drop("member_blocks", "search_blocks")

@@ -196,13 +196,14 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     ask = _asking(centres, radii, space, sample, sample_ids, length, k)
     asked = rows.where("asks").select("id", "vector").mapInArrow(ask, schema)
     queries = saved(asked, "search_queries")
+    # One row per tree, so at most 4096 are broadcast.
     blocks = (
         placed.groupBy("tree").agg(F.ceil(F.count("*") / (2 * _TREE_ROWS)).cast("int").alias("row_blocks"))
         .join(queries.groupBy("tree").agg(F.ceil(F.count("*") / _QUERIES).cast("int").alias("query_blocks")), "tree")
     )  # fmt: off
     own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int"))
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    both = placed.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True))).join(blocks, "tree")
+    both = placed.withColumn("asks", F.lit(False)).unionByName(queries.withColumn("asks", F.lit(True))).join(F.broadcast(blocks), "tree")
     both = (
         both.withColumn("row_block", F.explode(F.when(F.col("asks"), every("row_blocks")).otherwise(own("row_blocks"))))
         .withColumn("query_block", F.explode(F.when(F.col("asks"), own("query_blocks")).otherwise(every("query_blocks"))))
@@ -231,6 +232,6 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 def embedding_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others, by the inner product
     of components rounded down to 64ths."""
-    scaled = F.transform("embedding", lambda x: F.when(usable("embedding"), F.floor(64 * x.cast("double")).cast("double")))
+    scaled = F.when(usable("embedding"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")))
     vectors = read_table(spark, folder, "embeddings").select("vec_id", scaled.alias("vector"))
     return top_matches(vectors, F.col("vec_id") % 20 == 0)
