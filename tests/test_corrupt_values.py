@@ -37,3 +37,15 @@ def test_blocklists_of_any_length(spark):
         words = blocklist_keywords(["egg", "y.HOT", "  ", "", None, *more])
         kept = {r.apSSID for r in ssid_blocklist_filter(obs, words).collect()}
         assert kept == {"", "cafe", "myXhotspot"} | (set() if more else {"kw9999"})
+
+
+def test_lateness_of_delivered_files(spark):
+    from wifiprint.plans.ingest_queries import file_lateness
+
+    # 2024-03-01 and 2024-02-28, 12:00 in Seoul; the third time fits no date, the last line is too short.
+    texts = [_line("1709262000"), _line("1709089200"), _line("17041211990000"), "short"]
+    rows = [("inbox/20240302/ctx_a/context_1.log", i + 1, x) for i, x in enumerate(texts)]
+    rows += [("inbox/20240302/ctx_a/context_2.log", 1, "short"), ("inbox/20240302/scratch/context_3.log", 1, texts[0])]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    found = {r.file_path[-5]: (str(r.day), r.n_stored, r.n_earlier, r.max_days_late) for r in file_lateness(lines).collect()}
+    assert found == {"1": ("2024-03-02", 3, 2, 3), "2": ("2024-03-02", 0, 0, 0)}

@@ -115,6 +115,27 @@ def ingest_file_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def file_lateness(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Per ingested file: its delivery day, stored lines, those of earlier collection days, and
+    the most days one of them is late.  A line without a collection date counts as stored only."""
+    checked = cl.validated(_raw_log_scan(lines))
+    stored = F.col("reason").isNull()
+    day = delivery_day(F.col("file_path")).cast("date")
+    late = F.date_diff(day, F.when(stored, cl.decoded_columns(zone)["collect_dt"]))
+    return checked.select("file_path", day.alias("day"), stored.alias("stored"), late.alias("late")).groupBy(
+        "file_path", "day"
+    ).agg(
+        F.count_if("stored").alias("n_stored"),
+        F.count_if(F.col("late") > 0).alias("n_earlier"),
+        F.greatest(F.coalesce(F.max("late"), F.lit(0)), F.lit(0)).cast("int").alias("max_days_late"),
+    )
+
+
+def client_file_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How late the lines of each delivered file are, to tune the rebuild window."""
+    return file_lateness(_lines(spark, sf_dir))
+
+
 # --- tagged feed -----------------------------------------------------------------
 
 def _tagged(spark: SparkSession, sf_dir: str) -> DataFrame:
