@@ -20,7 +20,7 @@ FIT_ROWS = 4096
 _TREE_ROWS = 4096
 _MOST_TREES = 4096
 _QUERIES = 2048  # searched in one task together
-_PAGE = 256
+_PAGE = 1024
 _FANOUT = 16
 _SLACK = 1e-9  # for rounding in bounds, as a share of the squared lengths
 
@@ -58,7 +58,7 @@ class Node:
 
 
 def build_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
-    """An M-tree of ``points`` in pages of at most 256 vectors or about 16 child pages."""
+    """An M-tree of ``points`` in pages of at most 1024 vectors or about 16 child pages."""
     rows = np.arange(len(points)) if rows is None else rows
     own = points[rows]
     centre = own[np.argmin(((own - own.mean(axis=0)) ** 2).sum(axis=1))]
