@@ -5,16 +5,21 @@ Ids are ranked over the distinct keys only (points, APs), never over the
 observation rows, and joined back on the key.  The point key can contain
 NULLs; it is carried as one struct column, whose equality treats NULL fields
 as equal, so the join back is an ordinary equi-join.
+
+An area can hold a large share of all points, so no window sorts an area in one
+task: :func:`wifiprint.functions.running.running_totals` spreads each area over
+range partitions.  It stores its input, so pass stored observations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wifiprint.config import BuildParams
 from wifiprint.functions.numbers import decimal_of, double_of, truncated
+from wifiprint.functions.running import running_totals
 
 # Typed point-key fields, in ranking order.
 KEY_TYPES: list[tuple[str, T.DataType]] = [
@@ -85,10 +90,9 @@ def survey_points(keyed: DataFrame) -> DataFrame:
             "gt_accuracy", "gt_numsat", "airpress", "wifiinfocnt",
         )).alias("a")
     )
-    w = Window.partitionBy("area_id").orderBy(*_key_order())
-    return pts.select(
+    return running_totals(pts, ["area_id"], _key_order(), {"tp_id": F.lit(1)}).select(
         "area_id",
-        F.row_number().over(w).cast("int").alias("tp_id"),
+        F.col("tp_id").cast("int").alias("tp_id"),
         "pk",
         F.col("pk.gt_latitude").alias("gt_latitude"),
         F.col("pk.gt_longitude").alias("gt_longitude"),
@@ -110,18 +114,21 @@ def train_validation_split(points: DataFrame, seed: int = 42, ratio: float = 0.8
     md5('<seed>:<area_id>:<tp_id>') then tp_id; position r of n is 'validation'
     when r / n >= ratio.  Deterministic for any partitioning or rerun."""
     h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("area_id"), F.col("tp_id").cast("string")))
-    w = Window.partitionBy("area_id").orderBy(h, F.col("tp_id"))
-    n = F.count(F.lit(1)).over(Window.partitionBy("area_id"))
-    r = F.row_number().over(w)
-    return points.withColumn(
-        "split", F.when(r / n >= F.lit(ratio), "validation").otherwise("train")
+    ranked = running_totals(points, ["area_id"], [h, F.col("tp_id")], {"_place": F.lit(1)})
+    sizes = ranked.groupBy("area_id").agg(F.max("_place").alias("_size"))
+    return ranked.join(sizes, "area_id").select(
+        *points.columns,
+        F.when(F.col("_place") / F.col("_size") >= F.lit(ratio), "validation").otherwise("train").alias("split"),
     )
 
 
 def split_reindex(split_points: DataFrame) -> DataFrame:
     """Adds ``new_tp_id``: dense rank of tp_id within (area, split), from 1."""
-    w = Window.partitionBy("area_id", "split").orderBy("tp_id")
-    return split_points.withColumn("new_tp_id", F.dense_rank().over(w).cast("int"))
+    is_train = F.col("split") == "train"
+    counted = running_totals(split_points, ["area_id"], [F.col("tp_id")], {"_train": is_train.cast("int")})
+    # tp_id is dense, so the points up to this one that are not in train are in validation.
+    rank = F.when(is_train, F.col("_train")).otherwise(F.col("tp_id") - F.col("_train"))
+    return counted.select(*split_points.columns, rank.cast("int").alias("new_tp_id"))
 
 
 def ap_table(stationary: DataFrame) -> DataFrame:
@@ -130,11 +137,8 @@ def ap_table(stationary: DataFrame) -> DataFrame:
     per_ap = stationary.groupBy("area_id", "apMACAddress").agg(
         F.max("apSSID").alias("apSSID"), F.max("bandWidth").alias("bandWidth")
     )
-    w = Window.partitionBy("area_id").orderBy("apMACAddress")
-    return per_ap.select(
-        "area_id",
-        F.row_number().over(w).cast("int").alias("ap_id"),
-        "apMACAddress", "apSSID", "bandWidth",
+    return running_totals(per_ap, ["area_id"], [F.col("apMACAddress")], {"ap_id": F.lit(1)}).select(
+        "area_id", F.col("ap_id").cast("int").alias("ap_id"), "apMACAddress", "apSSID", "bandWidth"
     )
 
 
@@ -151,11 +155,14 @@ def rssi_rows(keyed: DataFrame, points: DataFrame, aps: DataFrame) -> DataFrame:
     )
 
 
+def survey_point_table(keyed: DataFrame, params: BuildParams = BuildParams()) -> DataFrame:
+    """Survey points with their split and both ids."""
+    return split_reindex(train_validation_split(survey_points(keyed), params.split_seed, params.train_ratio))
+
+
 def dataset_parts(stationary: DataFrame, params: BuildParams = BuildParams()) -> dict[str, DataFrame]:
-    """All feature tables of one build from the stationary observations."""
+    """All feature tables of one build from the stored stationary observations."""
     keyed = keyed_features(stationary)
-    points = split_reindex(train_validation_split(
-        survey_points(keyed), params.split_seed, params.train_ratio
-    ))
+    points = survey_point_table(keyed, params)
     aps = ap_table(stationary)
     return {"keyed": keyed, "points": points, "aps": aps, "rssi": rssi_rows(keyed, points, aps)}

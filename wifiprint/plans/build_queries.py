@@ -20,14 +20,16 @@ from wifiprint.operators.areas import assign_areas, region_origin as _region_ori
 from wifiprint.operators.features import (
     KEY_TYPES,
     POINT_COLUMNS,
+    ap_table,
     dataset_parts,
     feature_cast as _feature_cast,
     keyed_features,
+    survey_point_table,
+    survey_points as survey_points_of,
 )
 from wifiprint.operators.positioning import knn_positions, point_vectors
 from wifiprint.operators.quality import date_window_filter as _window, gt_quality_filter as _quality, good_scans
 from wifiprint.plans import dataset as ds
-from wifiprint.schema import AREA_SCAN_FIELDS
 from wifiprint.sources.sinks import read_by_area, stage_write
 from wifiprint.sources.tables import Tables, run_dir
 
@@ -155,8 +157,7 @@ def ap_grid_spread(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stationary_observation_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage 4, written as the stationary observation stage table."""
-    obs = _stationary(spark, sf_dir).select(*ap.observation_columns())
-    return stage_write(obs, f"{run_dir(spark, 'stationary')}/stationary")
+    return _stored_stationary(spark, sf_dir)
 
 
 def ap_rssi_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -184,45 +185,59 @@ def feature_cast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _feature_cast(_stationary(spark, sf_dir).select(*ap.observation_columns()))
 
 
+def _stored_stationary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stationary observations as a stage table, since the feature tables read them several times."""
+    obs = _stationary(spark, sf_dir).select(*ap.observation_columns())
+    return stage_write(obs, f"{run_dir(spark, 'stationary')}/stationary")
+
+
 def _parts(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
-    return dataset_parts(_stationary(spark, sf_dir), P)
+    return dataset_parts(_stored_stationary(spark, sf_dir), P)
+
+
+def _aps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ap_table(_stationary(spark, sf_dir))
+
+
+def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return survey_point_table(keyed_features(_stationary(spark, sf_dir)), P)
 
 
 def survey_point_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dense point ids per area over the typed point key."""
-    pts = _parts(spark, sf_dir)["points"]
+    pts = survey_points_of(keyed_features(_stationary(spark, sf_dir)))
     return pts.select("area_id", "tp_id", *[F.col(f"pk.{n}").alias(n) for n, _ in KEY_TYPES])
 
 
 def ap_dense_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dense AP ids per area in binary MAC order."""
-    return _parts(spark, sf_dir)["aps"].select("area_id", "apMACAddress", "ap_id")
+    return _aps(spark, sf_dir).select("area_id", "apMACAddress", "ap_id")
 
 
 def ap_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The AP dictionary: id, MAC, greatest SSID and bandwidth."""
-    return _parts(spark, sf_dir)["aps"].select(*ds.AP_COLUMNS)
+    return _aps(spark, sf_dir).select(*ds.AP_COLUMNS)
 
 
 def survey_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per survey point of each area."""
-    return _parts(spark, sf_dir)["points"].select(*POINT_COLUMNS)
+    return survey_points_of(keyed_features(_stationary(spark, sf_dir))).select(*POINT_COLUMNS)
 
 
 def train_validation_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each point's split (about 80% train, 20% validation)."""
-    return _parts(spark, sf_dir)["points"].select("area_id", "tp_id", "split")
+    return _points(spark, sf_dir).select("area_id", "tp_id", "split")
 
 
 def split_reindex(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Point ids renumbered from 1 within area and split."""
-    return _parts(spark, sf_dir)["points"].select("area_id", "tp_id", "split", "new_tp_id")
+    return _points(spark, sf_dir).select("area_id", "tp_id", "split", "new_tp_id")
 
 
 def ordered_points(spark: SparkSession, sf_dir: str, split: str = "train") -> DataFrame:
     """One split's point table, written partitioned by area and returned in
     (area_id, tp_id) order."""
-    pts = _parts(spark, sf_dir)["points"].where(F.col("split") == split).select(*ds.TP_COLUMNS)
+    pts = _points(spark, sf_dir).where(F.col("split") == split).select(*ds.TP_COLUMNS)
     path = f"{run_dir(spark, 'ordered_points')}/{split}/tp"
     ds.write_by_area(pts, path, ["tp_id"])
     return read_by_area(spark, path, pts.schema).select(*ds.TP_COLUMNS).orderBy("area_id", "tp_id")
@@ -270,14 +285,6 @@ def dataset_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
-def area_scan_columns() -> list[str]:
-    return AREA_SCAN_FIELDS
-
-
-def keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return keyed_features(_stationary(spark, sf_dir))
-
-
 # --- partner feed --------------------------------------------------------------
 
 def partner_wifi(spark: SparkSession, sf_dir: str) -> DataFrame:

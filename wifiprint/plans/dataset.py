@@ -104,6 +104,7 @@ def fingerprint_dataset(
     this run's window (see :func:`dataset_backfill`); ``scans`` is then unused.
     """
     folder = dataset_folder(out_root, params.as_of, params)
+    _mark(spark, folder, complete=False)
     words = blocklist_keywords(keywords)
     if staged_area_scans is None:
         stationary_plan = stationary_observations(scans, boxes, polygons, words, params)
@@ -116,29 +117,23 @@ def fingerprint_dataset(
         )
     stationary = stage_write(stationary_plan, f"{folder}/_stage/stationary")
     parts = dataset_parts(stationary, params)
-    points = parts["points"].persist()
-    aps = parts["aps"].persist()
-    try:
-        write_by_area(aps.select(*AP_COLUMNS), f"{folder}/ap", ["ap_id"])
-        for split in SPLITS:
-            write_by_area(
-                points.where(F.col("split") == split).select(*TP_COLUMNS),
-                f"{folder}/{split}/tp", ["tp_id"],
-            )
-        rssi = parts["rssi"]
-        for split in SPLITS:
-            write_by_area(
-                rssi.where(F.col("split") == split).select(*RSSI_COLUMNS),
-                f"{folder}/{split}/rssi", ["new_tp_id", "ap_id"],
-            )
-        write_by_area(region_origin(boxes), f"{folder}/train/MIN")
-    finally:
-        points.unpersist()
-        aps.unpersist()
-    spark.createDataFrame([(params.as_of,)], "as_of date").write.mode("overwrite").parquet(
+    points = parts["points"]
+    rssi = stage_write(parts["rssi"].select("split", *RSSI_COLUMNS), f"{folder}/_stage/rssi")
+    write_by_area(parts["aps"].select(*AP_COLUMNS), f"{folder}/ap", ["ap_id"])
+    for split in SPLITS:
+        in_split = F.col("split") == split
+        write_by_area(points.where(in_split).select(*TP_COLUMNS), f"{folder}/{split}/tp", ["tp_id"])
+        write_by_area(rssi.where(in_split).select(*RSSI_COLUMNS), f"{folder}/{split}/rssi")
+    write_by_area(region_origin(boxes), f"{folder}/train/MIN")
+    _mark(spark, folder, complete=True)
+    return folder
+
+
+def _mark(spark: SparkSession, folder: str, complete: bool) -> None:
+    """Note whether the dataset in ``folder`` is whole; a build that stops midway leaves False."""
+    spark.range(1).select(F.lit(complete).alias("complete")).write.mode("overwrite").parquet(
         f"{folder}/{COMPLETE_MARKER}"
     )
-    return folder
 
 
 def read_rssi(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +179,11 @@ def written_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    return has_success_marker(spark, f"{folder}/{COMPLETE_MARKER}")
+    """Whether the last build of ``folder`` ran to its end."""
+    marker = f"{folder}/{COMPLETE_MARKER}"
+    if not has_success_marker(spark, marker):
+        return False
+    return not spark.read.schema("complete boolean").parquet(marker).where("complete").isEmpty()
 
 
 def dataset_backfill(

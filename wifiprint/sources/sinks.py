@@ -13,7 +13,7 @@ def stage_write(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a stage table and return it read back, which also cuts the lineage:
     later steps restart from the files, not from the whole upstream plan."""
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_by_area(
