@@ -39,7 +39,7 @@ def test_exact_median_with_coarse_sketch(spark):
     rows = [("A", "m1", float(rng.randint(0, 500))) for _ in range(4001)]
     rows += [("A", "m2", float(v)) for v in (5, 1, 3, 8)] + [("B", "m1", 2.5)]
     df = spark.createDataFrame(rows, "area_id string, apMACAddress string, d double")
-    got = {(r.area_id, r.apMACAddress): r.median for r in exact_medians(df, 3, accuracy=50).collect()}
+    got = {(r.area_id, r.apMACAddress): r.median for r in exact_medians(df, accuracy=50).collect()}
     for key in got:
         values = [d for a, m, d in rows if (a, m) == key]
         assert got[key] == pytest.approx(float(np.median(values)))

@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wifiprint.config import BuildParams
 from wifiprint.functions.geo import point_of
@@ -196,5 +195,3 @@ def stationary_observation_build(
 def observation_columns() -> list[str]:
     return OBSERVATION_FIELDS + ["center_lon", "center_lat"]
 
-
-CENTER_TYPE = T.DoubleType()

@@ -10,11 +10,14 @@ weighted by ``10^(rssi/20)``.  A group stops when the estimate moves less than
 The median is exact without gathering a group in one task.  A
 Greenwald-Khanna sketch (merged map-side) gives, per group, values ``lo`` and
 ``hi`` whose ranks bracket the middle rank; one more pass counts the rows
-below ``lo`` and collects only the values between ``lo`` and ``hi`` (about
-``6 / accuracy`` of the group), from which the middle values are picked by
-rank.  Per-group tables are broadcast to the observations only behind a
-checked size bound, so observations are never shuffled by group key and an AP
-holding a large share of the rows stays spread over all tasks.
+below ``lo`` and gathers the distinct values between ``lo`` and ``hi`` with how
+often each occurs, from which the middle values are picked by rank.  Equal
+distances, as of a phone that stays in place, are one such value.
+
+Per-group tables are stored, so Spark knows their size in bytes and broadcasts
+them while that is below the session's threshold.  Observations are then not
+shuffled by group key, and an AP holding a large share of the rows stays spread
+over all tasks; beyond the threshold adaptive execution splits its partition.
 """
 
 from __future__ import annotations
@@ -22,14 +25,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wifiprint.sources.sinks import stage_write
+from wifiprint.sources.tables import run_dir
+
 KEYS = ["area_id", "apMACAddress"]
-# Broadcast a per-group table only up to this many rows (a few dozen bytes each).
-MAX_BROADCAST_GROUPS = 2_000_000
 
 
-def _join_groups(obs: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
-    side = F.broadcast(groups) if n_groups <= MAX_BROADCAST_GROUPS else groups
-    return obs.join(side, KEYS)
+def _stored(groups: DataFrame) -> DataFrame:
+    return stage_write(groups, run_dir(groups.sparkSession, "refine_groups"))
 
 
 def refine_input(stationary: DataFrame) -> DataFrame:
@@ -46,35 +49,44 @@ def _distance(est_x: Column, est_y: Column) -> Column:
     return F.sqrt(F.pow(F.col("x") - est_x, 2) + F.pow(F.col("y") - est_y, 2))
 
 
-def exact_medians(dist: DataFrame, n_groups: int, accuracy: int = 10_000) -> DataFrame:
+def exact_medians(dist: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per group, the exact median of ``d`` (mean of the two middle values for
     an even count), computed as described in the module docstring."""
     delta = 2.0 / accuracy
-    bracket = dist.groupBy(*KEYS).agg(
+    bracket = _stored(dist.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("d", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("b"),
-    ).select(*KEYS, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
-    within = _join_groups(dist, bracket, n_groups).groupBy(*KEYS, "n").agg(
-        F.count_if(F.col("d") < F.col("lo")).alias("below"),
-        F.array_sort(F.collect_list(F.when(F.col("d").between(F.col("lo"), F.col("hi")), F.col("d")))).alias("mid"),
+    ).select(*KEYS, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")))
+    between = F.when(F.col("d").between(F.col("lo"), F.col("hi")), F.col("d"))
+    values = dist.join(bracket, KEYS).groupBy(*KEYS, "n", between.alias("value")).agg(
+        F.count(F.lit(1)).alias("times"), F.count_if(F.col("d") < F.col("lo")).alias("below")
+    )
+    within = values.groupBy(*KEYS, "n").agg(
+        F.sum("below").alias("below"),
+        F.array_sort(F.collect_list(F.when(F.col("value").isNotNull(), F.struct("value", "times")))).alias("mid"),
     )
 
     def at_rank(k: Column) -> Column:
-        return F.get(F.col("mid"), (k - F.col("below") - 1).cast("int"))
+        def step(seen: Column, v: Column) -> Column:
+            upto = seen["upto"] + v["times"]
+            here = (seen["upto"] < k) & (k <= upto)
+            return F.struct(upto.alias("upto"), F.when(here, v["value"]).otherwise(seen["value"]).alias("value"))
+
+        start = F.struct(F.col("below").alias("upto"), F.lit(None).cast("double").alias("value"))
+        return F.aggregate("mid", start, step, lambda seen: seen["value"])
 
     middle_low = at_rank(F.floor((F.col("n") + 1) / 2))
     middle_high = at_rank(F.floor(F.col("n") / 2) + 1)
     return within.select(*KEYS, ((middle_low + middle_high) / 2).alias("median"))
 
 
-def refine_round(obs: DataFrame, est: DataFrame, n_groups: int, accuracy: int = 10_000) -> DataFrame:
+def refine_round(obs: DataFrame, est: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """One round for the groups of ``est`` (keys, est_x, est_y): the new
     estimate and the number of rows kept."""
-    dist = _join_groups(obs, est.select(*KEYS, "est_x", "est_y"), n_groups).withColumn(
+    dist = obs.join(est.select(*KEYS, "est_x", "est_y"), KEYS).withColumn(
         "d", _distance(F.col("est_x"), F.col("est_y"))
     )
-    medians = exact_medians(dist, n_groups, accuracy)
-    kept = _join_groups(dist, medians, n_groups).where(
+    kept = dist.join(_stored(exact_medians(dist, accuracy)), KEYS).where(
         (F.col("median") == 0) | (F.col("d") <= 2 * F.col("median"))
     )
     return kept.groupBy(*KEYS).agg(
@@ -89,17 +101,16 @@ def ap_location_refine(
 ) -> DataFrame:
     """Refined position per (area, MAC).  ``obs`` is :func:`refine_input`'s
     output; it should be a stored table, since every round reads it.  Each
-    round's estimates are checkpointed, so the lineage stays one round deep."""
-    est = obs.groupBy(*KEYS).agg(F.avg("x").alias("est_x"), F.avg("y").alias("est_y")).select(
+    round's estimates are stored, so the lineage stays one round deep."""
+    est = _stored(obs.groupBy(*KEYS).agg(F.avg("x").alias("est_x"), F.avg("y").alias("est_y")).select(
         *KEYS, "est_x", "est_y", F.lit(0).alias("rounds"), F.lit(None).cast("long").alias("n_used"),
         F.lit(False).alias("done"),
-    ).checkpoint()
+    ))
     for _ in range(max_rounds):
         active = est.where(~F.col("done"))
-        n_active = active.count()
-        if n_active == 0:
+        if active.isEmpty():
             break
-        step = refine_round(obs, active, n_active, accuracy)
+        step = refine_round(obs, active, accuracy)
         moved = active.drop("n_used").join(step, KEYS).select(
             *KEYS,
             F.col("new_x").alias("est_x"), F.col("new_y").alias("est_y"),
@@ -107,7 +118,7 @@ def ap_location_refine(
             (F.sqrt(F.pow(F.col("new_x") - F.col("est_x"), 2) + F.pow(F.col("new_y") - F.col("est_y"), 2))
              < tolerance).alias("done"),
         )
-        est = est.where(F.col("done")).unionByName(moved).checkpoint()
+        est = _stored(est.where(F.col("done")).unionByName(moved))
     return est.select(
         *KEYS, F.col("est_y").alias("est_lat"), F.col("est_x").alias("est_lon"),
         F.col("rounds").cast("int").alias("rounds"), F.col("n_used").cast("long").alias("n_used"),

@@ -7,10 +7,10 @@ test (inclusive box bounds, strict polygon interior) then runs only on the
 candidate pairs.  A point lies in exactly one cell, so no pair is produced
 twice.
 
-The area side is a dimension table (hundreds to thousands of areas).  Its
-cell rows are counted before the join: up to ``MAX_BROADCAST_CELLS`` it is
-broadcast, beyond that the join is a sort-merge join, where adaptive
-execution splits a hot cell's partition.
+The area side is a dimension table (hundreds to thousands of areas).  Spark
+broadcasts it while its size in bytes is below the session's threshold; beyond
+that the join is a sort-merge join, where adaptive execution splits a hot
+cell's partition.
 Boxes and polygons share one cell table, so scans are read and joined once.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from typing import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,11 @@ def region_table(boxes: DataFrame) -> DataFrame:
     )
 
 
+def read_region_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rectangle list of CSV files with a header; columns are found by name."""
+    return region_table(spark.read.csv(path, header=True))
+
+
 def region_origin(regions: DataFrame) -> DataFrame:
     """South-west corner in degrees of every active (``use_yn == 'Y'``) rectangle."""
     typed = regions if dict(regions.dtypes)["latitude_wifi_1"] == "bigint" else region_table(regions)
@@ -141,10 +146,6 @@ def area_cells(
     )
 
 
-# Broadcast the area cell table only up to this many rows (each a few hundred bytes).
-MAX_BROADCAST_CELLS = 500_000
-
-
 def _in_types(types: Iterable[str] | None) -> Column:
     if types is None:
         return F.lit(True)
@@ -167,10 +168,7 @@ def assign_areas(
     Polygon rule: the point strictly inside the ring, for ``polygon_types``
     (every feed when None).  A scan in k areas gives k rows, duplicates kept.
     """
-    cells = area_cells(boxes, polygons, cell)
-    if cells.count() <= MAX_BROADCAST_CELLS:
-        cells = F.broadcast(cells)
-    cells = cells.alias("a")
+    cells = area_cells(boxes, polygons, cell).alias("a")
     lat, lon = F.col("s.gt_point.lat"), F.col("s.gt_point.lon")
     s = scans.withColumns({
         "_cell_lat": _degree_cell(F.col("gt_point.lat"), cell),

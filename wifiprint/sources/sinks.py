@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,3 +44,35 @@ def read_by_area(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Read a table written by :func:`write_by_area` with its declared schema, so the
     ``area_id`` partition values keep their string type."""
     return spark.read.schema(schema).parquet(path)
+
+
+def _folders_of_batch(spark: SparkSession, table: str, batch: str) -> dict[str, set[str]]:
+    """Partition folders stored for one batch, each with its files."""
+    try:
+        files = spark.read.schema("batch string").parquet(f"{table}/batch={batch}").inputFiles()
+    except AnalysisException:  # nothing stored yet
+        return {}
+    folders: dict[str, set[str]] = {}
+    for file in map(unquote, files):
+        folder, _, name = file.rpartition("/")
+        folders.setdefault(folder, set()).add(name)
+    return folders
+
+
+def replace_batches(rows: DataFrame, table: str, partitions: list[str], batches: list[str], **options: str) -> None:
+    """Store ``rows`` in ``table`` in place of all that it holds of ``batches``.
+
+    ``partitions`` starts with ``batch``. Partitions with new rows are replaced as the write commits.
+    Those of the same batches that get no row this time are then overwritten with empty files. A run
+    that stops in between leaves old rows, which the next run of the batch replaces.
+    """
+    spark = rows.sparkSession
+    before = {b: _folders_of_batch(spark, table, b) for b in batches}
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
+    writer.partitionBy(*partitions).parquet(table)
+    nothing = rows.drop(*partitions).limit(0)
+    for batch, old in before.items():
+        if old:
+            now = _folders_of_batch(spark, table, batch)
+            for folder in (f for f, names in old.items() if now.get(f) == names):
+                nothing.write.mode("overwrite").parquet(folder)

@@ -15,7 +15,7 @@ row from the latest micro-batch that touched it.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -66,8 +66,8 @@ def scans_stream(spark: SparkSession, landing: str, schema: T.StructType, files_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
 
 
-def _batch_label(feed: str, batch_id: int) -> Column:
-    return F.lit(f"{feed}-stream-{batch_id:012d}")
+def _batch_label(feed: str, batch_id: int) -> str:
+    return f"{feed}-stream-{batch_id:012d}"
 
 
 def _overwrite_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
@@ -89,16 +89,16 @@ def client_log_stream_ingest(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         label = _batch_label("client", batch_id)
-        checked = cl.validated(raw_log_scan(batch)).withColumn("batch", label)
+        checked = cl.validated(raw_log_scan(batch)).withColumn("batch", F.lit(label))
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = checked.where(F.col("reason").isNull())
-            ingest.write_scans(cl.decode(good, zone, keep=["batch"]), table)
+            ingest.write_scans(cl.decode(good, zone, keep=["batch"]), table, [label])
             ingest.write_rejects(
                 checked.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "batch", "reason"),
-                rejects,
+                rejects, [label],
             )
-            _overwrite_batch(cl.ingest_summary(good, zone).withColumn("batch", label), summary, ["batch"])
+            _overwrite_batch(cl.ingest_summary(good, zone).withColumn("batch", F.lit(label)), summary, ["batch"])
         finally:
             checked.unpersist()
 
@@ -115,11 +115,11 @@ def tagged_log_stream_ingest(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         label = _batch_label("tagged", batch_id)
-        normalized = tl.tagged_log_normalize(tl.tagged_log_assemble(batch), zone).withColumn("batch", label)
+        normalized = tl.tagged_log_normalize(tl.tagged_log_assemble(batch), zone).withColumn("batch", F.lit(label))
         normalized = normalized.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ingest.write_scans(ingest.as_scan_rows(normalized), table)
-            _overwrite_batch(tl.tagged_rejects(batch).withColumn("batch", label), rejects, ["batch", "reason"])
+            ingest.write_scans(ingest.as_scan_rows(normalized), table, [label])
+            _overwrite_batch(tl.tagged_rejects(batch).withColumn("batch", F.lit(label)), rejects, ["batch", "reason"])
             _overwrite_batch(
                 normalized.select(*ingest.TAGGED_SUMMARY_BASE, F.size("wifiinfo").alias("n_wifi"),
                                   F.size("magnetic_info").alias("n_mag"), "batch"),
