@@ -7,12 +7,16 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wifiprint.config import BuildParams
 from wifiprint.operators import access_points as ap
 from wifiprint.operators import monitoring as mon
-from wifiprint.operators.quality import date_window_filter as _window
+from wifiprint.operators import reports
+from wifiprint.operators.quality import date_window_filter as _window, gt_quality_filter
 from wifiprint.plans import dataset as ds
 from wifiprint.schema import STORED_SCAN_SCHEMA
 from wifiprint.sources import scan_table
@@ -97,3 +101,34 @@ def scan_table_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     scans = _scans(spark, sf_dir)
     scan_table.scan_table_export(scans, f"{root}/orc", f"{root}/text")
     return scan_table.read_text_export(spark, f"{root}/text", scans.columns)
+
+
+def _window_scans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _window(_scans(spark, sf_dir), P.as_of, P.window_begin_days, P.window_end_days)
+
+
+def quality_limit_derivation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality filter's limits derived anew from the window's scans."""
+    return reports.quality_limits(_window_scans(spark, sf_dir))
+
+
+def position_source_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Errors of the satellite, fused and Wi-Fi positions that phones report with good scans."""
+    return reports.source_accuracy(gt_quality_filter(_window_scans(spark, sf_dir), P.quality))
+
+
+def cell_station_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where mobile base stations are, from the good scans that they served."""
+    return reports.station_map(gt_quality_filter(_window_scans(spark, sf_dir), P.quality))
+
+
+def dataset_change_report(spark: SparkSession, sf_dir: str, days_between: int = 7) -> DataFrame:
+    """APs that the current build gains, loses or moves compared with the one ``days_between`` earlier."""
+    t = Tables(spark, sf_dir)
+    words = ap.blocklist_keywords(t.ssid_keywords())
+
+    def build(as_of: dt.date) -> DataFrame:
+        params = replace(P, as_of=as_of)
+        return ds.stationary_observations(t.wifi_scans(), t.area_boxes(), t.area_polygons(), words, params)
+
+    return reports.dataset_changes(build(P.as_of - dt.timedelta(days=days_between)), build(P.as_of))

@@ -74,6 +74,16 @@ SELECT DISTINCT * FROM wifi_scans"""
 SCAN_TABLE_COMPACT = """
 SELECT * FROM wifi_scans"""
 
+QUALITY_LIMIT_DERIVATION = f"""
+WITH v AS (
+  SELECT CASE WHEN {_num('collecttype')} = 50 THEN 'tagged' ELSE in_out_none END AS context,
+    unnest(['gt_accuracy', 'gt_dop', 'gt_numsat']) AS measure,
+    unnest([{_num('gt_accuracy')}, {_num('gt_dop')}, {_num('gt_numsat')}])::DOUBLE AS value
+  FROM wifi_scans WHERE collect_dt BETWEEN {WINDOW_LO} AND {WINDOW_HI}),
+q AS (SELECT context, measure, count(*) AS n_values, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM v WHERE value IS NOT NULL GROUP BY context, measure)
+SELECT *, CASE measure WHEN 'gt_numsat' THEN q1 - 1.5 * (q3 - q1) ELSE q3 + 1.5 * (q3 - q1) END AS limit_value FROM q"""
+
 ORACLES = {
     "daily_ingest_summary": DAILY_INGEST_SUMMARY,
     "area_coverage_daily": AREA_COVERAGE_DAILY,
@@ -81,6 +91,7 @@ ORACLES = {
     "quality_branch_breakdown": QUALITY_BRANCH_BREAKDOWN,
     "late_scan_report": LATE_SCAN_REPORT,
     "cell_id_enrich": CELL_ID_ENRICH,
+    "quality_limit_derivation": QUALITY_LIMIT_DERIVATION,
     "scan_dedup": SCAN_DEDUP,
     "scan_table_compact": SCAN_TABLE_COMPACT,
 }
