@@ -154,20 +154,6 @@ OBSERVATION_FIELDS = [
     f for f in AREA_SCAN_FIELDS if f not in ("gt_point", "wifiinfo")
 ] + WIFI_FIELDS
 
-# Survey-point key: position, time and fix context (the device is not part of it).
-POINT_KEY_FIELDS = [
-    "gt_latitude", "gt_longitude", "gt_accuracy", "collecttime", "gt_numsat",
-    "airpress", "wifiinfocnt", "in_out_none", "wificonnApMac",
-]
-
-# Raw partner feed: 19 headerless string columns.
-PARTNER_FIELDS = [
-    "addr_lv1", "addr_lv2", "addr_lv3", "log_type", "ts_local", "os_type", "os_ver",
-    "device", "pid", "name", "cid", "complex_name", "floor", "addr", "lat", "lng",
-    "scanned_wifi_string", "connected_wifi_string", "dt",
-]
-PARTNER_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in PARTNER_FIELDS])
-
 LINES_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("line_no", T.LongType()),
