@@ -5,6 +5,7 @@ import re
 import numpy as np
 
 from tests.llm.conftest import ODD, prose
+from wifiprint.llm import near_duplicates
 from wifiprint.llm.components import connected_components
 from wifiprint.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, sketch
 
@@ -66,3 +67,15 @@ def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(300)] + [(1000, 1001), (5000, 5000)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(301)} | {1000: 1000, 1001: 1000}
+
+
+def test_blocks_of_a_large_bucket_are_bounded(spark, monkeypatch):
+    """800 documents of one bucket, all in groups of their own, so that all but one ask."""
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 16)
+    buckets = spark.range(800).selectExpr("7L bucket", "0 band", "id", "cast('' as binary) signature")
+    blocks = near_duplicates._blocks(buckets, spark.createDataFrame([], "node long, component long"))
+    assert max(r["count"] for r in blocks.groupBy("bucket", "block", "asker_block").count().collect()) < 200
+    met = blocks.where("asks").select("block", "asker_block", "id").join(
+        blocks.where("not asks").selectExpr("block", "asker_block", "id other"), ["block", "asker_block"]
+    )
+    assert met.count() == met.select("id", "other").distinct().count() == 799 * 800

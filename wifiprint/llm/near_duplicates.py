@@ -99,26 +99,40 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that look similar, share a bucket and are in different groups so far.
+def _blocks(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents to compare with each other, per ``bucket``, ``block`` and ``asker_block``.
 
-    Per bucket, the documents outside the group of its smallest id are compared with all
-    others by their sketches. Large buckets are cut into blocks for that."""
+    In each bucket, those outside the group of its smallest id ask all others. Both sides
+    are cut into blocks, and each block of one meets each of the other."""
     members = buckets.join(groups, F.col("id") == F.col("node"), "left").select(
         "bucket", "band", "id", "signature", F.coalesce("component", "id").alias("group")
     )
+    sizes = members.groupBy("bucket", "group").agg(F.min("id").alias("least"), F.count("*").alias("held"))
     about = (
-        members.groupBy("bucket")
-        .agg(F.min(F.struct("id", "group"))["group"].alias("main"), F.max("group").alias("last"), F.count("*").alias("size"), F.min("group").alias("first"))
-        .where("first <> last")
-        .select("bucket", "main", F.ceil(F.col("size") / _BLOCK).cast("int").alias("blocks"))
+        sizes.groupBy("bucket")
+        .agg(F.min(F.struct("least", "group", "held")).alias("main"), F.sum("held").alias("size"))
+        .withColumn("askers", F.col("size") - F.col("main.held"))
+        .where("askers > 0")
+        .select(
+            "bucket",
+            F.col("main.group").alias("main"),
+            F.ceil(F.col("size") / _BLOCK).cast("int").alias("blocks"),
+            F.ceil(F.col("askers") / (4 * _BLOCK)).cast("int").alias("asker_blocks"),
+        )
     )
     rows = saved(members.join(about, "bucket"), "open_buckets")
-    own_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    everyone = rows.select("bucket", "band", own_block.alias("block"), "id", "signature", "group", F.lit(False).alias("asks"))
+    own = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    held = ["bucket", "band", "id", "signature", "group"]
+    everyone = rows.select(*held, own("blocks").alias("block"), every("asker_blocks").alias("asker_block"), F.lit(False).alias("asks"))
     askers = rows.where("`group` <> main").select(
-        "bucket", "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "signature", "group", F.lit(True).alias("asks")
+        *held, every("blocks").alias("block"), own("asker_blocks").alias("asker_block"), F.lit(True).alias("asks")
     )
+    return everyone.unionByName(askers)
+
+
+def _across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs that look similar by their sketches, share a bucket and are in different groups so far."""
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
@@ -137,7 +151,8 @@ def _across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return everyone.unionByName(askers).groupBy("bucket", "block").applyInArrow(compare, "a long, b long").distinct()
+    blocks = _blocks(buckets, groups).groupBy("bucket", "block", "asker_block")
+    return blocks.applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
