@@ -72,10 +72,21 @@ def test_long_chains_are_one_component(spark):
 def test_blocks_of_a_large_bucket_are_bounded(spark, monkeypatch):
     """800 documents of one bucket, all in groups of their own, so that all but one ask."""
     monkeypatch.setattr(near_duplicates, "_BLOCK", 16)
-    buckets = spark.range(800).selectExpr("7L bucket", "0 band", "id", "cast('' as binary) signature")
-    blocks = near_duplicates._blocks(buckets, spark.createDataFrame([], "node long, component long"))
+    buckets = spark.range(800).selectExpr("7L bucket", "0 band", "id")
+    sketches = spark.range(800).selectExpr("id", "cast('' as binary) signature", "array(7L) bands")
+    blocks = near_duplicates._blocks(buckets, spark.createDataFrame([], "node long, component long"), sketches)
     assert max(r["count"] for r in blocks.groupBy("bucket", "block", "asker_block").count().collect()) < 200
     met = blocks.where("asks").select("block", "asker_block", "id").join(
         blocks.where("not asks").selectExpr("block", "asker_block", "id other"), ["block", "asker_block"]
     )
     assert met.count() == met.select("id", "other").distinct().count() == 799 * 800
+
+
+def test_pairs_count_in_the_first_bucket_they_share(spark):
+    """Sketches that agree in every stored byte, while the hashes of the first band differ."""
+    sketches = spark.createDataFrame(
+        [(i, bytearray(256), [i] + [100 + k for k in range(1, 16)]) for i in (1, 2, 3)], "id long, signature binary, bands array<long>"
+    )
+    buckets = sketches.selectExpr("id", "posexplode(bands) as (band, bucket)")
+    found = near_duplicates._across(buckets, spark.createDataFrame([], "node long, component long"), sketches)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2), (1, 3), (2, 3)]

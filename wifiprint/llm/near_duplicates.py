@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,13 +100,13 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+def _blocks(buckets: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """The documents to compare with each other, per ``bucket``, ``block`` and ``asker_block``.
 
     In each bucket, those outside the group of its smallest id ask all others. Both sides
     are cut into blocks, and each block of one meets each of the other."""
     members = buckets.join(groups, F.col("id") == F.col("node"), "left").select(
-        "bucket", "band", "id", "signature", F.coalesce("component", "id").alias("group")
+        "bucket", "band", "id", F.coalesce("component", "id").alias("group")
     )
     sizes = members.groupBy("bucket", "group").agg(F.min("id").alias("least"), F.count("*").alias("held"))
     about = (
@@ -120,10 +121,10 @@ def _blocks(buckets: DataFrame, groups: DataFrame) -> DataFrame:
             F.ceil(F.col("askers") / (4 * _BLOCK)).cast("int").alias("asker_blocks"),
         )
     )
-    rows = saved(members.join(about, "bucket"), "open_buckets")
+    rows = saved(members.join(about, "bucket").join(sketches, "id"), "open_buckets")
     own = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    held = ["bucket", "band", "id", "signature", "group"]
+    held = ["bucket", "band", "id", "signature", "bands", "group"]
     everyone = rows.select(*held, own("blocks").alias("block"), every("asker_blocks").alias("asker_block"), F.lit(False).alias("asks"))
     askers = rows.where("`group` <> main").select(
         *held, every("blocks").alias("block"), own("asker_blocks").alias("asker_block"), F.lit(True).alias("asks")
@@ -131,27 +132,27 @@ def _blocks(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return everyone.unionByName(askers)
 
 
-def _across(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+def _across(buckets: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs that look similar by their sketches, share a bucket and are in different groups so far."""
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
         places = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(asks), _PLACES)
+        bands = pc.list_flatten(table.column("bands")).to_numpy().reshape(len(asks), _BANDS)
         ids, band = table.column("id").to_numpy(), table.column("band")[0].as_py()
         group = table.column("group").to_numpy()
-        others, of_group, other_ids = places[~asks], group[~asks], ids[~asks]
+        others, of_group, other_ids, other_bands = places[~asks], group[~asks], ids[~asks], bands[~asks]
         found: list[np.ndarray] = [np.empty((0, 2), dtype=np.int64)]
-        for asker, own, name in zip(places[asks], group[asks], ids[asks], strict=True):
-            equal = others == asker
-            alike = np.flatnonzero((np.count_nonzero(equal, axis=1) >= _ESTIMATE * _PLACES) & (of_group != own))
+        for asker, own, name, own_bands in zip(places[asks], group[asks], ids[asks], bands[asks], strict=True):
+            alike = np.flatnonzero((np.count_nonzero(others == asker, axis=1) >= _ESTIMATE * _PLACES) & (of_group != own))
             # A pair that shares several buckets counts in the first of them only.
-            first = equal[alike, : _BANDS * _BAND].reshape(len(alike), _BANDS, _BAND).all(axis=2).argmax(axis=1)
+            first = (other_bands[alike] == own_bands).argmax(axis=1)
             partner = other_ids[alike[first == band]]
             found.append(np.column_stack([np.minimum(partner, name), np.maximum(partner, name)]))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    blocks = _blocks(buckets, groups).groupBy("bucket", "block", "asker_block")
+    blocks = _blocks(buckets, groups, sketches).groupBy("bucket", "block", "asker_block")
     return blocks.applyInArrow(compare, "a long, b long").distinct()
 
 
@@ -175,9 +176,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     some = rows.where("signature is not null")
     copies = saved(some.groupBy("content").agg(F.min("doc_id").alias("first")), "copies")
     single = some.join(copies.select(F.col("first").alias("doc_id"), F.col("content").alias("of")), "doc_id").where("content = of")
-    banded = saved(
-        single.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "signature", F.posexplode("bands").alias("band", "bucket")), "bands"
-    )
+    sketches = saved(single.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "signature", "bands"), "single_sketches")
+    banded = sketches.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("size")).where("size > 1").drop("size")
     buckets = saved(banded.join(shared, "bucket"), "buckets")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
@@ -190,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     best = met.groupBy("b").agg(F.max(F.struct("bands", (-F.col("a")).alias("a"))).alias("best"))
     links = saved(_verified(best.select((-F.col("best.a")).alias("a"), "b"), texts), "near_links")
     groups = saved(connected_components(links), "groups")
-    for found in (lambda: met.select("a", "b"), lambda: _across(buckets, groups)):
+    for found in (lambda: met.select("a", "b"), lambda: _across(buckets, groups, sketches)):
         pairs = _between_groups(found(), groups)
         more = saved(_verified(pairs, texts), "near_links")
         if not more.isEmpty():
