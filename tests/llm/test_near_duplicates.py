@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.conftest import ODD, prose
 from wifiprint.llm import near_duplicates
@@ -90,3 +91,12 @@ def test_pairs_count_in_the_first_bucket_they_share(spark):
     buckets = sketches.selectExpr("id", "posexplode(bands) as (band, bucket)")
     found = near_duplicates._across(buckets, spark.createDataFrame([], "node long, component long"), sketches)
     assert sorted(tuple(r) for r in found.collect()) == [(1, 2), (1, 3), (2, 3)]
+
+
+def test_repeated_passages_keep_the_estimate_near_the_similarity():
+    """Texts of nearly the same distinct runs of words; one repeats a third of them 50 times."""
+    words = prose(3, 1500)
+    texts = pa.array([" ".join(words), " ".join(words[:1000] + words[1000:] * 50)])
+    assert near_duplicates.similarities(texts[:1], texts[1:])[0] > 0.99
+    a, b = (np.frombuffer(s, np.uint8) for s in near_duplicates._sketches(texts).field("signature").to_pylist())
+    assert (a == b).mean() > 0.95

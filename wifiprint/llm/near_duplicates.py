@@ -24,6 +24,9 @@ SIMILARITY = 0.8
 _PLACES, _BANDS, _BAND = 256, 16, 4
 #: Estimates scatter by 0.025, so pairs from this share of equal places on are verified.
 _ESTIMATE = SIMILARITY - 0.08
+#: What a shingle weighs more, at most, for being repeated in its text. Similarity counts distinct
+#: shingles, and this much lowers the estimate of it by a twentieth at most.
+_REPEATED = 0.05
 #: Sketches compared with each other at a time.
 _BLOCK = 1024
 
@@ -56,7 +59,7 @@ def _sketches(texts: pa.Array) -> pa.Array:
     parts = []
     for part in slices(texts):
         value, row, count = distinct(*shingles(split_words(part), SHINGLE_WORDS))
-        places = sketch(value, row, 1 + np.log(count), len(part))
+        places = sketch(value, row, 1 + _REPEATED * (1 - 1 / count), len(part))
         bands = places[:, : _BANDS * _BAND].reshape(len(part), _BANDS, _BAND)
         own = np.zeros(bands.shape[:2], dtype=np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)
         for i in range(_BAND):
