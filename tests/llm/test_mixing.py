@@ -52,6 +52,15 @@ def test_mixed_rows_repeat_as_counted(documents):
     assert all(seen[i] == times[i] for i in range(40))
 
 
+def test_rows_without_own_ids_keep_their_own_counts(documents):
+    rows = [(None if i % 2 else 7, " ".join(prose(i, 5 + i % 20)), f"s{i % 3}") for i in range(900)]
+    docs, taken = documents(rows), defaultdict(int)
+    for r in mix_documents(docs).collect():
+        taken[r.source] += len(r.text.split())
+    targets = {r.source: r.target for r in mix_copies(docs).collect()}
+    assert taken == pytest.approx(targets, rel=0.02)
+
+
 def test_no_words_and_no_rows(documents):
     assert [r.copies * r["size"] for r in mix_copies(documents([(1, None), (2, "")])).collect()] == [0, 0]
     assert mix_documents(documents([])).count() == 0

@@ -63,6 +63,7 @@ def mix_copies(
     share: float = SHARE,
     max_copies: int = MAX_COPIES,
     seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` and ``copies``.
@@ -75,10 +76,11 @@ def mix_copies(
     its target. The same input and ``seed`` give the same mix.
 
     A null text has no words, a null ``source`` is a source of its own, repeated rows count
-    each for itself, and a null ``doc_id`` is kept. Other columns are ignored.
+    each for itself, and a null ``doc_id`` is kept. Of the other columns, those in ``keep`` are
+    returned too.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = saved(docs.select("doc_id", "source", size.alias("size")), "mix_sizes")
+    rows = saved(docs.select("doc_id", "source", size.alias("size"), *keep), "mix_sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = saved(source_targets(sizes, weights, share, max_copies), "mix_targets")
     of_source = sources.withColumnRenamed("source", "of_source")
@@ -110,7 +112,7 @@ def mix_copies(
             .join(open_words, F.col("source").eqNullSafe(F.col("of_source")))
             .withColumn("copies", F.least(copies, F.lit(max_copies)).cast("long"))
         )
-        taken.append(now.select("doc_id", "source", "size", "source_size", "target", "copies"))
+        taken.append(now.select("doc_id", "source", "size", "source_size", "target", "copies", *keep))
         if i < len(_CLASSES) - 1:
             used = now.groupBy(F.col("source").alias("used_source")).agg(
                 F.sum(F.col("copies") * F.col("size")).alias("used"), F.sum("size").alias("gone")
@@ -128,13 +130,15 @@ def mix_copies(
 
 def mix_documents(docs: DataFrame, **settings: object) -> DataFrame:
     """``docs`` as the mix holds them: each row as often as :func:`mix_copies` takes it, with
-    all its columns. Rows that share a ``doc_id`` are taken equally often."""
-    key, times = free_name(docs.columns, "mixed_id"), free_name(docs.columns, "mixed_times")
-    copies = mix_copies(docs, **settings).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(times))
+    all its columns. Rows without a ``doc_id``, or with the same one, count each for itself."""
+    row, key, times = (free_name(docs.columns, name) for name in ("mixed_row", "mixed_key", "mixed_times"))
+    # Stored, so that the numbers stay with their rows.
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "mix_rows")
+    copies = mix_copies(rows, **settings, keep=[row]).select(F.col(row).alias(key), F.col("copies").alias(times))
     return (
-        docs.join(copies.where(F.col(times) > 0), F.col("doc_id").eqNullSafe(F.col(key)))
+        rows.join(copies.where(F.col(times) > 0), F.col(row) == F.col(key))
         .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))))
-        .drop(key, times)
+        .drop(row, key, times)
     )
 
 
