@@ -51,6 +51,12 @@ def test_one_document_of_each_group_stays(documents):
     assert drop_near_duplicates(documents([])).count() == 0
 
 
+def test_one_of_equal_texts_without_words_stays(documents):
+    rows = [(1, ""), (2, ""), (3, ""), (4, " \n"), (5, " \n"), (6, None), (7, None), (8, ""), (8, "some words"), (None, ""), (None, "")]
+    kept = [r.doc_id for r in drop_near_duplicates(documents(rows)).collect()]
+    assert sorted(kept, key=str) == [1, 4, 6, 7, 8, 8, None, None]
+
+
 def test_sketches_estimate_probability_jaccard():
     rng = np.random.default_rng(0)
     a = rng.integers(1, 2**63, 3000).astype(np.uint64)

@@ -218,11 +218,25 @@ def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_blanks(docs: DataFrame) -> DataFrame:
+    """Documents whose text has no words and is that of a document with a smaller ``doc_id``."""
+    blank = F.coalesce(~F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    marked = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), blank.alias("blank"), F.when(blank, F.col("text")).alias("text")
+    )
+    # A doc_id may stand on several rows; one with words keeps them all.
+    blanks = saved(marked.groupBy("doc_id").agg(F.min("text").alias("text"), F.bool_and("blank").alias("blank")).where("blank"), "blank_texts")
+    firsts = blanks.groupBy("text").agg(F.min("doc_id").alias("first"))
+    return blanks.join(firsts, F.col("doc_id") == F.col("first"), "left_anti")
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that have a near duplicate with a smaller ``doc_id`` in their
-    group. Rows without a ``doc_id`` stay."""
+    group. Of the documents with the same text without words, the one with the smallest ``doc_id``
+    stays. Rows without a ``doc_id`` and null texts stay."""
     gone = free_name(docs.columns, "repeated_id")
     repeated = near_duplicate_groups(docs).where("doc_id <> group_id").select(F.col("doc_id").alias(gone))
+    repeated = repeated.unionByName(_repeated_blanks(docs).select(F.col("doc_id").alias(gone)))
     return docs.join(repeated, F.col("doc_id") == F.col(gone), "left_anti")
 
 
