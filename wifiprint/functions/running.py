@@ -26,16 +26,19 @@ def running_totals(df: DataFrame, group: list[str], order: list[Column], totals:
     rows = stage_write(parts, run_dir(spark, "running_totals"))
     sums = rows.groupBy(_PART, *group).agg(*(F.sum(v).alias(f"{_BEFORE}{k}") for k, v in totals.items()))
     earlier = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # Only a partition's first group can have begun before it, so there are fewer of these rows than partitions.
     before = sums.select(
         F.col(_PART).alias(f"{_PART}b"),
         *(F.col(g).alias(f"{_BEFORE}by_{g}") for g in group),
-        *(F.coalesce(F.sum(f"{_BEFORE}{k}").over(earlier), F.lit(0)).alias(f"{_BEFORE}{k}") for k in totals),
-    )
+        *(F.sum(f"{_BEFORE}{k}").over(earlier).alias(f"{_BEFORE}{k}") for k in totals),
+        F.count(F.lit(1)).over(earlier).alias(f"{_PART}n"),
+    ).where(F.col(f"{_PART}n") > 0)
     own = Window.partitionBy(_PART, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = rows.withColumns({k: F.sum(v).over(own) for k, v in totals.items()})
     same = F.col(_PART) == F.col(f"{_PART}b")
     for g in group:
         same &= F.col(g).eqNullSafe(F.col(f"{_BEFORE}by_{g}"))
-    return local.join(before, same).select(
-        *(c for c in df.columns if c not in totals), *((F.col(k) + F.col(f"{_BEFORE}{k}")).alias(k) for k in totals)
+    return local.join(F.broadcast(before), same, "left").select(
+        *(c for c in df.columns if c not in totals),
+        *((F.col(k) + F.coalesce(F.col(f"{_BEFORE}{k}"), F.lit(0))).alias(k) for k in totals),
     )
