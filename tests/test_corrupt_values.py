@@ -49,3 +49,69 @@ def test_lateness_of_delivered_files(spark):
     lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
     found = {r.file_path[-5]: (str(r.day), r.n_stored, r.n_earlier, r.max_days_late) for r in file_lateness(lines).collect()}
     assert found == {"1": ("2024-03-02", 3, 2, 3), "2": ("2024-03-02", 0, 0, 0)}
+
+
+def test_area_bounds_beyond_the_globe(spark):
+    from decimal import Decimal
+
+    from wifiprint.operators.areas import assign_areas
+
+    bounds = {
+        "home": ("37000000", "37005000", "127000000", "127005000"),
+        "typing error": ("37000000", "9000000000000000000", "127000000", "127005000"),
+        "world": ("-9223372036854775808", "9223372036854775807", "-9223372036854775808", "9223372036854775807"),
+        "country": ("33000000", "39000000", "124000000", "132000000"),
+        "none": ("37005000", "37000000", "127000000", "127005000"),
+        "unknown": ("", "37005000", "127000000", "127005000"),
+    }
+    boxes = spark.createDataFrame([(k, *v, "Y") for k, v in bounds.items()], "area_id string, latitude_wifi_1 string, latitude_wifi_2 string, longitude_wifi_1 string, longitude_wifi_2 string, use_yn string")
+    points = {"a": ("37.005", "127"), "b": ("80", "127.001"), "c": ("-33.5", "-70.25"), "d": ("33", "132"), "e": (None, "127")}
+    scans = spark.createDataFrame(
+        [(k, "1", (Decimal(lon), lat and Decimal(lat))) for k, (lat, lon) in points.items()],
+        "name string, collecttype string, gt_point struct<lon: decimal(16,12), lat: decimal(16,12)>",
+    )
+    found = {(r.name, r.area_id) for r in assign_areas(scans, boxes, None, columns=["name", "area_id"]).collect()}
+    assert found == {
+        ("a", "home"), ("a", "typing error"), ("a", "world"), ("a", "country"),
+        ("b", "typing error"), ("b", "world"), ("c", "world"), ("d", "world"), ("d", "country"),
+    }
+
+
+@pytest.mark.parametrize(
+    ("kind", "ci", "parts"),
+    [
+        ("LTE", "25609", (100, 2, 25611)), ("NR", "1638405", (100, 5, 1638405)), ("LTE", "12\r", (None,) * 3), ("GSM", "12", (None,) * 3),
+        ("LTE", "9223372036854775807", (36028797018963967, 63, 9223372036854775807)),
+        ("LTE", "4611686018427387903", (18014398509481983, 63, 4611686018427387903)),
+        ("NR", "9223372036854775807", (562949953421311, 16383, 9223372036854775807)), ("NR", "9223372036854775808", (None,) * 3),
+    ],
+)
+def test_cell_ids_of_any_size(spark, kind, ci, parts):
+    from wifiprint.operators.monitoring import cell_id_enrich
+
+    scan = spark.createDataFrame([("d", "1", kind, ci)], "android_id string, idcsstoretime string, cell_nettype string, cell_ci string")
+    assert tuple(cell_id_enrich(scan).first())[4:] == parts
+
+
+@pytest.mark.parametrize(("channel", "stored"), [("10", "11"), ("9223372036854775807", "9223372036854775808"), ("3\r", None), ("x", None)])
+def test_channels_of_tagged_lines(spark, channel, stored):
+    from wifiprint.operators.tagged_log import tagged_log_assemble
+
+    texts = ["1,37,127,9,x,x,1,2024-03-01 12:00:00", f"4,aa:bb:cc:dd:ee:ff,made up,-50,x,{channel},0", "M9"]
+    lines = spark.createDataFrame([("f", i + 1, x) for i, x in enumerate(texts)], "file_path string, line_no long, line string")
+    assert [r.wifiinfo[0].channel for r in tagged_log_assemble(lines).collect()] == [stored] * (stored is not None)
+
+
+def test_numbers_that_end_in_a_carriage_return_are_no_integers(spark):
+    assert [r.reason for r in validated(spark.createDataFrame([("a", 1, _line(aps="0\r"))], "file_path string, line_no long, line string")).collect()] == ["bad_wifi_count"]
+
+
+def test_device_estimates_of_small_groups_are_exact(spark):
+    from pyspark.sql import functions as F
+
+    from wifiprint.operators.monitoring import approx_area_devices
+
+    scans = spark.range(20_000).select(
+        (F.col("id") / 10).cast("int").cast("string").alias("area_id"), F.lit("2024-03-01").cast("date").alias("collect_dt"), F.md5(F.col("id").cast("string")).alias("android_id")
+    )
+    assert approx_area_devices(scans).where("n_devices_est <> 10").count() == 0

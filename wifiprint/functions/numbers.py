@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-UNSIGNED_PATTERN = r"^[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+UNSIGNED_PATTERN = r"^[0-9]+\z"
 # Java regex white space: space, tab, LF, VT, FF, CR.
 _OUTER_WS = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Seconds around 1970 that a timestamp can hold in every time zone.
 _MOST_SECONDS = 9_223_372_036_854 - 86_400
-LOCAL_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+LOCAL_TEXT_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def _epoch_ntz() -> Column:

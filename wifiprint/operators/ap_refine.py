@@ -37,7 +37,7 @@ def _stored(groups: DataFrame) -> DataFrame:
 
 def refine_input(stationary: DataFrame) -> DataFrame:
     """Rows with an integer RSSI: group keys, position and signal weight."""
-    rssi = F.when(F.col("apSignalStrength").rlike(r"^-?[0-9]+$"), F.col("apSignalStrength").try_cast("double"))
+    rssi = F.when(F.col("apSignalStrength").rlike(r"^-?[0-9]+\z"), F.col("apSignalStrength").try_cast("double"))
     lat = F.col("gt_latitude").try_cast("double")
     lon = F.col("gt_longitude").try_cast("double")
     return stationary.select(*KEYS, lon.alias("x"), lat.alias("y"), F.pow(F.lit(10.0), rssi / 20).alias("w")).where(

@@ -12,6 +12,9 @@ broadcasts it while its size in bytes is below the session's threshold; beyond
 that the join is a sort-merge join, where adaptive execution splits a hot
 cell's partition.
 Boxes and polygons share one cell table, so scans are read and joined once.
+
+An area too large for the fine grid, often one with a mistyped bound, is entered in a grid of whole degrees or, if
+that is too fine as well, in a single cell for all positions. Scans are looked up in those grids that hold an area.
 """
 
 from __future__ import annotations
@@ -70,8 +73,32 @@ def _check_cell(cell: int) -> None:
         raise ValueError(f"area join cell must divide {MICRO} micro-degrees, got {cell}")
 
 
-def _cells(lo: Column, hi: Column) -> Column:
-    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+# No position lies beyond these micro-degrees, since positions are decimals with four digits before the point.
+_FARTHEST = 10_000 * MICRO
+#: Cells of one grid that an area may take up.
+_MOST_CELLS = 1024
+
+
+def _with_cells(areas: DataFrame, cell: int) -> DataFrame:
+    """One row per grid cell of each area, from its outer bounds ``lat_lo`` to ``lon_hi`` in micro-degrees. ``grid``
+    is the side of the cells; 0 stands for the one cell that holds everything."""
+    bounds = {c: F.greatest(F.least(c, F.lit(_FARTHEST)), F.lit(-_FARTHEST)) for c in ("lat_lo", "lat_hi", "lon_lo", "lon_hi")}
+
+    def span(axis: str, side: int) -> tuple[Column, Column]:
+        return _int_cell(F.col(f"{axis}_lo"), side), _int_cell(F.col(f"{axis}_hi"), side)
+
+    def count(side: int) -> Column:
+        (a, b), (c, d) = span("lat", side), span("lon", side)
+        return (b - a + 1) * (d - c + 1)
+
+    grid = F.when(count(cell) <= _MOST_CELLS, cell).when(count(MICRO) <= _MOST_CELLS, MICRO).otherwise(0)
+    sized = areas.withColumns(bounds).where("lat_lo <= lat_hi and lon_lo <= lon_hi").withColumn("grid", grid)
+    zero = F.lit(0).cast("long")
+    for axis in ("lat", "lon"):
+        fine, coarse = (F.sequence(*span(axis, side)) for side in (cell, MICRO))
+        cells = F.when(F.col("grid") == cell, fine).when(F.col("grid") == MICRO, coarse).otherwise(F.array(zero))
+        sized = sized.withColumn(f"cell_{axis}", F.explode(cells))
+    return sized.drop(*bounds)
 
 
 _CELL_TABLE = T.StructType([
@@ -88,8 +115,6 @@ _CELL_TABLE = T.StructType([
     T.StructField("poly_lon_hi", DEGREE),
     T.StructField("poly_lat_lo", DEGREE),
     T.StructField("poly_lat_hi", DEGREE),
-    T.StructField("lat_cells", T.ArrayType(T.LongType())),
-    T.StructField("lon_cells", T.ArrayType(T.LongType())),
 ])
 
 
@@ -117,8 +142,7 @@ def area_cells(
             F.lit(None).cast(_CELL_TABLE["edges"].dataType).alias("edges"),
             null_deg.alias("poly_lon_lo"), null_deg.alias("poly_lon_hi"),
             null_deg.alias("poly_lat_lo"), null_deg.alias("poly_lat_hi"),
-            _cells(_int_cell(lat_lo, cell), _int_cell(lat_hi, cell)).alias("lat_cells"),
-            _cells(_int_cell(lon_lo, cell), _int_cell(lon_hi, cell)).alias("lon_cells"),
+            lat_lo.alias("lat_lo"), lat_hi.alias("lat_hi"), lon_lo.alias("lon_lo"), lon_hi.alias("lon_hi"),
         ))
     if polygons is not None:
         b = ring_bounds(F.col("ring"))
@@ -131,19 +155,14 @@ def area_cells(
             ring_edges(F.col("ring")).alias("edges"),
             b["lon_lo"].alias("poly_lon_lo"), b["lon_hi"].alias("poly_lon_hi"),
             b["lat_lo"].alias("poly_lat_lo"), b["lat_hi"].alias("poly_lat_hi"),
-            _cells(_degree_cell(b["lat_lo"], cell), _degree_cell(b["lat_hi"], cell)).alias("lat_cells"),
-            _cells(_degree_cell(b["lon_lo"], cell), _degree_cell(b["lon_hi"], cell)).alias("lon_cells"),
+            *(F.floor(micro_degrees(b[c])).cast("long").alias(c) for c in ("lat_lo", "lat_hi", "lon_lo", "lon_hi")),
         ))
     if not parts:
         raise ValueError("need boxes, polygons or both")
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)
-    return (
-        table.withColumn("cell_lat", F.explode("lat_cells"))
-        .withColumn("cell_lon", F.explode("lon_cells"))
-        .drop("lat_cells", "lon_cells")
-    )
+    return _with_cells(table, cell)
 
 
 def _in_types(types: Iterable[str] | None) -> Column:
@@ -168,11 +187,19 @@ def assign_areas(
     Polygon rule: the point strictly inside the ring, for ``polygon_types``
     (every feed when None).  A scan in k areas gives k rows, duplicates kept.
     """
-    cells = area_cells(boxes, polygons, cell).alias("a")
+    areas = area_cells(boxes, polygons, cell)
+    cells = areas.alias("a")
     lat, lon = F.col("s.gt_point.lat"), F.col("s.gt_point.lon")
-    s = scans.withColumns({
-        "_cell_lat": _degree_cell(F.col("gt_point.lat"), cell),
-        "_cell_lon": _degree_cell(F.col("gt_point.lon"), cell),
+
+    def own_cell(degrees: str) -> Column:
+        side = F.col("_grid")
+        known = F.when(F.col(degrees).isNotNull(), F.lit(0))
+        return F.when(side == cell, _degree_cell(F.col(degrees), cell)).when(side == MICRO, _degree_cell(F.col(degrees), MICRO)).otherwise(known)
+
+    # Nearly always the fine grid alone, so that no scan is repeated.
+    grids = areas.agg(F.collect_set("grid").alias("grids")).scalar()
+    s = scans.withColumn("_grid", F.explode(grids)).withColumns({
+        "_cell_lat": own_cell("gt_point.lat"), "_cell_lon": own_cell("gt_point.lon"),
     }).alias("s")
     lat_u, lon_u = micro_degrees(lat), micro_degrees(lon)
     box_hit = (
@@ -190,7 +217,8 @@ def assign_areas(
     )
     joined = s.join(
         cells,
-        (F.col("s._cell_lat") == F.col("a.cell_lat"))
+        (F.col("s._grid") == F.col("a.grid"))
+        & (F.col("s._cell_lat") == F.col("a.cell_lat"))
         & (F.col("s._cell_lon") == F.col("a.cell_lon"))
         & (box_hit | poly_hit),
         "inner",

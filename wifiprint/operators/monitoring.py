@@ -17,7 +17,7 @@ from wifiprint.functions.numbers import UNSIGNED_PATTERN, decimal_of, is_number
 from wifiprint.functions.times import local_date_of_epoch
 from wifiprint.operators.quality import quality_parts
 
-EPOCH_SECONDS_PATTERN = r"^[0-9]{10}$"
+EPOCH_SECONDS_PATTERN = r"^[0-9]{10}\z"
 
 
 def _n() -> Column:
@@ -42,27 +42,23 @@ def daily_ingest_summary(scans: DataFrame) -> DataFrame:
 def area_coverage_daily(area_scans: DataFrame) -> DataFrame:
     """Per area and day: scans, devices and distinct APs heard.
 
-    Scans are flattened with ``posexplode_outer`` so one aggregation counts
-    scans (their first or only row), devices and MACs together.
-    """
-    rows = area_scans.select(
-        "area_id", "collect_dt", "android_id",
-        F.posexplode_outer("wifiinfo").alias("pos", "ap"),
-    )
-    return rows.groupBy("area_id", "collect_dt").agg(
-        F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_scans"),
-        F.count_distinct("android_id").alias("n_devices"),
-        F.count_distinct("ap.apMACAddress").alias("n_aps"),
-    )
+    Scans and devices are counted before the heard APs are flattened."""
+    day = ["area_id", "collect_dt"]
+    scans = area_scans.groupBy(*day).agg(_n().alias("n_scans"), F.count_distinct("android_id").alias("n_devices"))
+    heard = area_scans.select(*day, F.explode("wifiinfo.apMACAddress").alias("mac")).where("mac is not null").distinct()
+    aps = heard.groupBy(*(F.col(c).alias(f"_{c}") for c in day)).agg(_n().alias("aps"))
+    same = F.col("area_id").eqNullSafe(F.col("_area_id")) & F.col("collect_dt").eqNullSafe(F.col("_collect_dt"))
+    return scans.join(aps, same, "left").select(*day, "n_scans", "n_devices", F.coalesce("aps", F.lit(0)).cast("long").alias("n_aps"))
+
 
+def approx_area_devices(area_scans: DataFrame, sketch_bits: int = 12) -> DataFrame:
+    """Per area and day: exact scan count and an estimate of the distinct devices.
 
-def approx_area_devices(area_scans: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per area and day: exact scan count and a HyperLogLog++ estimate of the
-    distinct devices (relative standard deviation ``rsd``).  The sketch is a
-    fixed-size partial aggregate, so it stays cheap over long histories."""
+    A theta sketch keeps at most 2^``sketch_bits`` hashes, so it is exact for small groups, off by 2% or so
+    for large ones, and cheap over long histories."""
     return area_scans.groupBy("area_id", "collect_dt").agg(
         _n().alias("n_scans"),
-        F.approx_count_distinct("android_id", rsd).cast("double").alias("n_devices_est"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("android_id", sketch_bits)).cast("double").alias("n_devices_est"),
     )
 
 
@@ -113,27 +109,20 @@ def late_scan_report(scans: DataFrame, zone: str = DEFAULT_ZONE, window_end_days
     )
 
 
-# Cell-id layouts: LTE ids are 256 * eNodeB + sector-and-carrier bits, NR ids
-# are 16384 * gNodeB + sector.
-LTE_STATION_DIVISOR = 256
-LTE_SECTOR_DIVISOR = 4
-NR_STATION_DIVISOR = 16384
+# Cell-id layouts: the low bits of an LTE id are 6 of the sector and 2 of the carrier, those of an NR id 14 of
+# the sector. The base station is the rest.
+LTE_STATION_SHIFT, LTE_SECTOR_SHIFT, NR_STATION_SHIFT = 8, 2, 14
 
 
 def cell_id_parts(nettype: Column, cell_ci: Column) -> dict[str, Column]:
     """Base station, sector and recomposed id of an LTE or NR cell id."""
     ci = F.when(cell_ci.rlike(UNSIGNED_PATTERN), cell_ci.try_cast("long"))
-    lte = (nettype == "LTE") & ci.isNotNull()
-    nr = (nettype == "NR") & ci.isNotNull()
-    lte_station = F.floor(ci / LTE_STATION_DIVISOR).cast("long")
-    lte_sector = F.floor(F.pmod(ci, F.lit(LTE_STATION_DIVISOR)) / LTE_SECTOR_DIVISOR).cast("long")
-    nr_station = F.floor(ci / NR_STATION_DIVISOR).cast("long")
-    nr_sector = F.pmod(ci, F.lit(NR_STATION_DIVISOR)).cast("long")
+    lte, nr = nettype == "LTE", nettype == "NR"
+    low = lambda bits: ci.bitwiseAND(F.lit((1 << bits) - 1))
     return {
-        "station": F.when(lte, lte_station).when(nr, nr_station),
-        "sector": F.when(lte, lte_sector).when(nr, nr_sector),
-        "recomposed": F.when(lte, lte_station * LTE_STATION_DIVISOR + lte_sector * LTE_SECTOR_DIVISOR + 3)
-        .when(nr, nr_station * NR_STATION_DIVISOR + nr_sector),
+        "station": F.when(lte, F.shiftright(ci, LTE_STATION_SHIFT)).when(nr, F.shiftright(ci, NR_STATION_SHIFT)),
+        "sector": F.when(lte, F.shiftright(low(LTE_STATION_SHIFT), LTE_SECTOR_SHIFT)).when(nr, low(NR_STATION_SHIFT)),
+        "recomposed": F.when(lte, ci.bitwiseOR(F.lit((1 << LTE_SECTOR_SHIFT) - 1))).when(nr, ci),
     }
 
 
@@ -169,7 +158,7 @@ def approx_hot_macs(scans: DataFrame, share: float = 0.0075) -> DataFrame:
 def approx_rssi_quantiles(observations: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per area and AP: readable RSSI count and approximate 10th, 50th and 90th
     percentiles (Greenwald-Khanna summaries with rank error 1/``accuracy``)."""
-    rssi = F.when(F.col("apSignalStrength").rlike(r"^-?[0-9]+$"), F.col("apSignalStrength").try_cast("int"))
+    rssi = F.when(F.col("apSignalStrength").rlike(r"^-?[0-9]+\z"), F.col("apSignalStrength").try_cast("int"))
     rows = observations.select("area_id", "apMACAddress", rssi.alias("rssi")).where(F.col("rssi").isNotNull())
     q = F.percentile_approx("rssi", [0.1, 0.5, 0.9], accuracy)
     return rows.groupBy("area_id", "apMACAddress").agg(_n().alias("n"), q.alias("q")).select(

@@ -23,7 +23,7 @@ PARTNER_COLUMNS = [
 ]
 PARTNER_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PARTNER_COLUMNS])
 PARTNER_DELIMITER = "\u0001"
-LOCAL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LOCAL_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_partner_files(spark: SparkSession, path: str) -> DataFrame:

@@ -34,7 +34,7 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
-EPOCH_SECONDS_PATTERN = r"^[0-9]{10}$"
+EPOCH_SECONDS_PATTERN = r"^[0-9]{10}\z"
 
 
 # --- sources -----------------------------------------------------------------------
