@@ -49,3 +49,27 @@ def test_few_and_no_rows(spark):
     assert [(r.vec_id, r.score) for r in top_matches(few, F.col("vec_id") == 0).collect()] == [(1, 1)]
     assert top_matches(few.where("false"), F.lit(True)).count() == 0
     assert similar_vectors(few.where("false"), "vector").count() == 0
+
+
+def test_few_probes_find_planted_neighbours(spark):
+    """Each of 15,000 vectors has a neighbour at a cosine between 0.95 and 0.99, in 30 inverted lists."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(15_000, 24))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1)[:, None] * x
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    cosine = rng.uniform(0.951, 0.99, len(x))[:, None]
+    both = np.concatenate([x, cosine * x + np.sqrt(1 - cosine**2) * aside])
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(both.tolist())], "vec_id long, embedding array<double>")
+    group = {r.vec_id: r.component_id for r in similar_vectors(vectors).collect()}
+    assert np.mean([group[i] == group[i + len(x)] for i in range(len(x))]) >= 0.99
+
+
+def test_lengths_are_compared_apart(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [1.0, 0.01]), (4, [0.9, 0.0, 0.01]), (5, [5.0, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(vectors, "vector").collect()} == {
+        1: (1, 1), 2: (2, 2), 3: (1, 1), 4: (2, 2), 5: (2, 2)
+    }
+    assert {(r.query_id, r.rank, r.vec_id) for r in top_matches(vectors, F.col("vec_id") < 3).collect()} == {(1, 1, 3), (2, 1, 5), (2, 2, 4)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 
 from wifiprint.llm.components import connected_components
 from wifiprint.llm.tables import read_table, saved
-from wifiprint.llm.vectors import common_length, k_means, matrix, usable
+from wifiprint.llm.vectors import k_means, lengths, matrix, usable
 
 #: Vectors are linked from this cosine on.
 COSINE = 0.95
 #: Vectors that the index is fitted on, at most. All vectors are indexed.
 FIT_ROWS = 16_384
+#: Nearest inverted lists that a vector searches, at most.
+PROBES = 6
 
 _LIST_ROWS = 1000  # vectors in an inverted list, on average
 _MOST_LISTS = 4096
@@ -65,7 +68,7 @@ def fit_index(sample: np.ndarray, rows: int) -> Index:
     return Index(centres, [k_means(part, _CODES) for part in np.array_split(rest, min(_SUBSPACES, sample.shape[1]), axis=1)])
 
 
-def _placing(index: Index, length: int, radius: float) -> Callable:
+def _placing(index: Index, length: int, radius: float, probes: int | None) -> Callable:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for the list that a vector belongs to, and one for each list that it must search."""
         centres = index.centres
@@ -84,7 +87,10 @@ def _placing(index: Index, length: int, radius: float) -> Callable:
                 )
                 # A vector of another list lies beyond the plane halfway between the two centres.
                 beyond = (square - square[np.arange(len(x)), own][:, None]) / (2 * gap)
-                row, searched = np.nonzero(beyond <= radius + _MARGIN)
+                near = beyond <= radius + _MARGIN
+                if probes and probes < len(centres):
+                    near &= square <= np.partition(square, probes - 1, axis=1)[:, probes - 1 : probes]
+                row, searched = np.nonzero(near)
                 rows, lists = np.append(np.arange(len(x)), row), np.append(own, searched)
                 kinds = np.arange(len(rows)) >= len(x)
                 values = [part.column(c).take(pa.array(rows)) for c in ("id", "copies")]
@@ -152,39 +158,18 @@ def _searching(index: Index, length: int, cosine: float) -> Callable:
     return search
 
 
-def similar_vectors(vectors: DataFrame, column: str = "embedding", cosine: float = COSINE) -> DataFrame:
-    """``vec_id``, ``n_links`` (other vectors with at least this ``cosine``) and ``component_id`` (smallest
-    ``vec_id`` that links lead to) for each row of ``vectors``.
-
-    Equal vectors are reduced to one that counts for all. A bounded sample gives the centres of
-    inverted lists and the code books of the residuals; every vector is indexed. A vector
-    searches each list that can hold a neighbour, which the planes between the centres tell
-    exactly. Distances from lookup tables, with each code's own error added, pick the
-    candidates, and exact cosines decide, so no link is lost. Large lists are searched in
-    blocks, which return counts and connected vectors, never all pairs.
-
-    Null, empty and zero vectors, those with null or non-finite components, and those of
-    another than the most frequent length link with nothing. Rows of equal ``vec_id`` count as
-    several vectors. Other columns are ignored.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col(column).cast("array<double>").alias("vector"))
-    length = common_length(rows.where(usable("vector")), "vector")
-    norm = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)
-    good = rows.where("id is not null").where(usable("vector")).where((F.size("vector") == length) & (norm > 0) & (norm < float("inf")))
+def _linked(good: DataFrame, length: int, cosine: float, probes: int | None) -> DataFrame:
+    """``linked``, ``n_links`` and ``component_id`` of vectors of one length."""
     hashed = good.select("id", "vector", F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("content"))
     copies = saved(hashed.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vector_copies")
     single = saved(
         hashed.join(copies, "content").where("id = first").dropDuplicates(["content"]).select("id", "copies", "vector"), "single_vectors"
     )
-    n = single.count()
-    result = vectors.select(F.col("vec_id"), F.col("vec_id").cast("long").alias("id"))
-    if not n:
-        return result.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     sample = matrix(single.orderBy(F.xxhash64("id")).limit(FIT_ROWS).select("vector").toArrow().column(0), length)
-    index = fit_index(sample / np.linalg.norm(sample, axis=1)[:, None], n)
+    index = fit_index(sample / np.linalg.norm(sample, axis=1)[:, None], single.count())
     placed = saved(
         single.mapInArrow(
-            _placing(index, length, np.sqrt(2 - 2 * cosine)), "id long, copies long, list int, asks boolean, vector binary"
+            _placing(index, length, np.sqrt(2 - 2 * cosine), probes), "id long, copies long, list int, asks boolean, vector binary"
         ),
         "placed_vectors",
     )
@@ -212,9 +197,39 @@ def similar_vectors(vectors: DataFrame, column: str = "embedding", cosine: float
         .join(groups, F.col("first") == F.col("node"), "left")
         .select("content", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
     )
-    linked = hashed.select("id", "content").join(firsts, "content").groupBy(F.col("id").alias("linked")).agg(
+    return hashed.select("id", "content").join(firsts, "content").groupBy(F.col("id").alias("linked")).agg(
         F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id")
     )
+
+
+def similar_vectors(
+    vectors: DataFrame, column: str = "embedding", cosine: float = COSINE, probes: int | None = PROBES
+) -> DataFrame:
+    """``vec_id``, ``n_links`` (other vectors with at least this ``cosine``) and ``component_id`` (smallest
+    ``vec_id`` that links lead to) for each row of ``vectors``.
+
+    Equal vectors are reduced to one that counts for all. A bounded sample gives the centres of
+    inverted lists and the code books of the residuals; every vector is indexed. A vector
+    searches the ``probes`` nearest lists, without those that planes between the centres rule out;
+    ``None`` searches every list that can hold a neighbour, so that no link is lost, at a cost that
+    grows with the square of the rows. Distances from lookup tables, with each code's own error
+    added, pick the candidates, and exact cosines decide. Large lists are searched in
+    blocks, which return counts and connected vectors, never all pairs.
+
+    Null, empty and zero vectors and those with null or non-finite components link with nothing,
+    and vectors of different lengths not with each other. Rows of equal ``vec_id`` count as
+    several vectors. Other columns are ignored.
+    """
+    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col(column).cast("array<double>").alias("vector"))
+    norm = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)
+    good = rows.where("id is not null").where(usable("vector")).where((norm > 0) & (norm < float("inf")))
+    found = [_linked(good.where(F.size("vector") == n), n, cosine, probes) for n in lengths(good, "vector")]
+    result = vectors.select(F.col("vec_id"), F.col("vec_id").cast("long").alias("id"))
+    if not found:
+        return result.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    linked = reduce(DataFrame.unionByName, found)
+    if len(found) > 1:  # rows of one vec_id may have several lengths
+        linked = linked.groupBy("linked").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return result.join(linked, F.col("id") == F.col("linked"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wifiprint.llm.tables import read_table, saved
-from wifiprint.llm.vectors import common_length, k_means, matrix, usable
+from wifiprint.llm.vectors import k_means, lengths, matrix, usable
 
 #: Vectors that the trees' centres and the first bounds come from, at most. All vectors are searched.
 FIT_ROWS = 4096
@@ -173,19 +174,24 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     Vectors near each other share an M-tree of at most about 4096 rows. A query visits the trees
     that can hold one of its best, in blocks of queries, and each returns at most ``k`` rows, which
-    are ranked at last. Vectors that are null, empty, hold null or non-finite components, or
-    have another than the most frequent length take no part. Equal vectors and repeated rows are
+    are ranked at last. Vectors that are null or empty or hold null or non-finite components take no
+    part. Vectors are compared with those of their own length. Equal vectors and repeated rows are
     candidates each for itself. Other columns are ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<double>"), is_query.alias("asks"))
     rows = rows.where(usable("vector") & F.col("id").isNotNull())
-    length = common_length(rows, "vector")
-    rows = saved(rows.where(F.size("vector") == length), "search_vectors")
+    found = [_matches(saved(rows.where(F.size("vector") == n), "search_vectors"), n, k) for n in lengths(rows, "vector")]
+    nothing = rows.where("false").selectExpr("id query_id", "0 rank", "id vec_id", "0L score")
+    return reduce(DataFrame.unionByName, found or [nothing])
+
+
+def _matches(rows: DataFrame, length: int, k: int) -> DataFrame:
+    """:func:`top_matches` of vectors of one length."""
     norm = F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)
     about = rows.agg(F.count("*").alias("n"), F.max(norm).alias("longest")).first()
     space = Space(about["longest"] or 0.0)
     fit = rows.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("id", "vector").toArrow()
-    sample, sample_ids = matrix(fit.column("vector"), max(length, 1)), fit.column("id").to_numpy()
+    sample, sample_ids = matrix(fit.column("vector"), length), fit.column("id").to_numpy()
     trees = int(np.clip(about["n"] // _TREE_ROWS, 1, _MOST_TREES))
     centres = k_means(space.lift(sample), trees) if len(sample) else np.zeros((1, length + 1))
     schema = "id long, tree int, away double, vector binary"

@@ -16,10 +16,9 @@ def usable(vector: str) -> Column:
     )
 
 
-def common_length(vectors: DataFrame, vector: str) -> int:
-    """The most frequent length of the vectors, 0 if there are none."""
-    lengths = vectors.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return lengths["length"] if lengths else 0
+def lengths(vectors: DataFrame, vector: str) -> list[int]:
+    """The lengths that vectors have, which are few: a table holds the output of one or a few models."""
+    return sorted(r.length for r in vectors.select(F.size(vector).alias("length")).distinct().collect())
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
