@@ -10,6 +10,8 @@ movable-AP decision are all decided on the small per-group table first.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,6 +141,35 @@ def ap_group_stats(obs: DataFrame, params: BuildParams = BuildParams()) -> DataF
     )
 
 
+def ap_daily_statistics(obs: DataFrame) -> DataFrame:
+    """Per day, area, MAC and SSID: row count, exact sums and extremes of the positions. Unlike means, these of
+    several days add up to those of the whole period."""
+    both = {"lat": _lat(), "lon": _lon()}
+    return obs.groupBy("collect_dt", *AP_GROUP).agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        *(F.sum(c).cast("decimal(26,12)").alias(f"sum_{k}") for k, c in both.items()),
+        *(f(c).alias(f"{name}_{k}") for k, c in both.items() for name, f in (("min", F.min), ("max", F.max))),
+    ).select("collect_dt", *AP_GROUP, "n_obs", "sum_lat", "sum_lon", "min_lat", "max_lat", "min_lon", "max_lon")
+
+
+def merged_group_stats(daily: DataFrame, params: BuildParams = BuildParams()) -> DataFrame:
+    """What :func:`ap_group_stats` gives for the observations of several days, from the days' statistics."""
+
+    def centre(k: str) -> Column:
+        # Divided as whole numbers of 10^-16 degrees, the precision in which Spark averages these decimals.
+        total = (F.sum(f"sum_{k}") * F.lit(Decimal(10**16))).cast("decimal(38,0)")
+        mean = F.round(total / F.sum("n_obs").cast("decimal(20,0)"), 0).cast("decimal(20,0)")
+        return (mean * F.lit(Decimal("1E-16"))).cast("double").alias(f"center_{k}")
+
+    def end(f: Callable, name: str, k: str) -> Column:
+        return _snap(f(f"{name}_{k}"), params.spread_scale, params.spread_cell).alias(f"{k}_{name}")
+
+    return daily.groupBy(*AP_GROUP).agg(
+        F.sum("n_obs").alias("total"), centre("lon"), centre("lat"),
+        end(F.min, "min", "lat"), end(F.max, "max", "lat"), end(F.min, "min", "lon"), end(F.max, "max", "lon"),
+    )
+
+
 def grid_spread(group_stats: DataFrame, limit: int = 1130) -> DataFrame:
     """Per MAC across all areas: snapped ranges, spread and the movable flag."""
     per_mac = group_stats.groupBy("apMACAddress").agg(

@@ -322,14 +322,15 @@ def collect_date(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
-def ingest_summary(valid_lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """One row per accepted line: file, line, date, feed, device, declared AP
+#: Layout columns that :func:`ingest_summary` needs beside the scan columns.
+SUMMARY_LAYOUT = ["file_path", "line_no", "wifi_n", "bt_n", "mag_n", "cell_flag", "cell2_flag"]
+
+
+def ingest_summary(decoded: DataFrame) -> DataFrame:
+    """One row per decoded line (with ``SUMMARY_LAYOUT`` kept): file, line, date, feed, device, declared AP
     count and the decoded group sizes."""
-    cols = decoded_columns(zone)
-    return valid_lines.select(
-        "file_path", "line_no",
-        cols["collect_dt"].alias("collect_dt"), cols["collecttype"].alias("collecttype"),
-        cols["android_id"].alias("android_id"), cols["wifiinfocnt"].alias("wifiinfocnt"),
+    return decoded.select(
+        "file_path", "line_no", "collect_dt", "collecttype", "android_id", "wifiinfocnt",
         F.col("wifi_n").alias("n_wifi"), F.col("bt_n").alias("n_bt"), F.col("mag_n").alias("n_mag"),
         F.coalesce(F.col("cell_flag") == "1", F.lit(False)).alias("cell_present"),
         F.coalesce(F.col("cell2_flag") == "1", F.lit(False)).alias("cell2_present"),

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from wifiprint.config import BuildParams
 from wifiprint.operators.access_points import (
+    ap_daily_statistics,
     blocklist_keywords,
     ssid_blocklist_filter,
     stationary_observation_build,
@@ -27,8 +28,9 @@ from wifiprint.operators.access_points import (
 from wifiprint.operators.areas import assign_areas, region_origin
 from wifiprint.operators.features import POINT_COLUMNS, dataset_parts
 from wifiprint.operators.quality import date_window_filter, good_scans
+from wifiprint.plans.daily_statistics import read_days, store_days, window_group_stats
 from wifiprint.sources.sinks import read_by_area, stage_write, write_by_area
-from wifiprint.sources.tables import has_success_marker
+from wifiprint.sources.tables import has_success_marker, run_dir
 
 RSSI_COLUMNS = ["area_id", "new_tp_id", "ap_id", "apMACAddress", "apSignalStrength"]
 RSSI_SCHEMA = T.StructType([
@@ -74,10 +76,11 @@ def stationary_observations(
     scans: DataFrame, boxes: DataFrame, polygons: DataFrame, keywords: list[str],
     params: BuildParams = BuildParams(),
 ) -> DataFrame:
-    """Stages 1-4 as one plan."""
-    return stationary_observation_build(
-        observations(scans, boxes, polygons, keywords, params), params
-    )
+    """Stages 1-4. The area scans are stored first, so that ``scans`` are read, judged and placed once; counting the
+    access points and picking their rows both start from the stored ones."""
+    spark = scans.sparkSession
+    placed = stage_write(area_scans(scans, boxes, polygons, params).drop("gt_point"), run_dir(spark, "area_scans"))
+    return stationary_observation_build(ssid_blocklist_filter(wifi_explode(placed), keywords), params)
 
 
 def dataset_folder(out_root: str, as_of: dt.date, params: BuildParams = BuildParams()) -> str:
@@ -95,6 +98,7 @@ def fingerprint_dataset(
     out_root: str,
     params: BuildParams = BuildParams(),
     staged_area_scans: DataFrame | None = None,
+    daily_statistics: DataFrame | None = None,
 ) -> str:
     """Build and overwrite the six tables of one run date; returns their folder.
 
@@ -102,6 +106,7 @@ def fingerprint_dataset(
     ``validation/rssi`` and ``train/MIN``, each partitioned by ``area_id``.
     ``staged_area_scans``, when given, holds area scans of a period covering
     this run's window (see :func:`dataset_backfill`); ``scans`` is then unused.
+    ``daily_statistics`` of the same scans save counting their access points again.
     """
     folder = dataset_folder(out_root, params.as_of, params)
     _mark(spark, folder, complete=False)
@@ -112,8 +117,9 @@ def fingerprint_dataset(
         windowed = date_window_filter(
             staged_area_scans, params.as_of, params.window_begin_days, params.window_end_days
         )
+        merged = None if daily_statistics is None else window_group_stats(daily_statistics, params)
         stationary_plan = stationary_observation_build(
-            ssid_blocklist_filter(wifi_explode(windowed), words), params
+            ssid_blocklist_filter(wifi_explode(windowed), words), params, merged
         )
     stationary = stage_write(stationary_plan, f"{folder}/_stage/stationary")
     parts = dataset_parts(stationary, params)
@@ -203,7 +209,8 @@ def dataset_backfill(
     Quality filtering and area assignment do not depend on the run date, so
     they run once, over the union of all windows, into a stage table
     partitioned by ``collect_dt``; each date then reads only its own window's
-    partitions instead of filtering and joining the same scans again.
+    partitions instead of filtering and joining the same scans again. The
+    statistics of the access points are stored per day too, and each date adds up its 29 days.
     """
     words = blocklist_keywords(keywords)
     days = []
@@ -221,12 +228,16 @@ def dataset_backfill(
         plan = area_scans(scans, boxes, polygons, span)
         plan.hint("rebalance", "collect_dt").write.mode("overwrite").partitionBy("collect_dt").parquet(staged_path)
         staged = spark.read.schema(plan.schema).parquet(staged_path).select(*plan.columns)
+        daily_path = f"{staged_path}_statistics"
+        span_days = [span.window_start + dt.timedelta(days=i) for i in range((span.window_end - span.window_start).days + 1)]
+        store_days(ap_daily_statistics(ssid_blocklist_filter(wifi_explode(staged), words)), daily_path, span_days)
+        daily = read_days(spark, daily_path)
         # One date's small jobs leave most of a cluster idle, so several dates are built side by side.
         with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
             builds = [
                 pool.submit(
                     fingerprint_dataset, spark, scans, boxes, polygons, words, out_root, _with_as_of(params, d),
-                    staged_area_scans=staged,
+                    staged_area_scans=staged, daily_statistics=daily,
                 )
                 for d in pending
             ]

@@ -46,10 +46,10 @@ def read_by_area(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def _folders_of_batch(spark: SparkSession, table: str, batch: str) -> dict[str, set[str]]:
-    """Partition folders stored for one batch, each with its files."""
+def _folders_of_batches(spark: SparkSession, table: str, level: str, batches: list[str]) -> dict[str, set[str]]:
+    """Partition folders stored for some batches, each with its files. They are listed at once."""
     try:
-        files = spark.read.schema("batch string").parquet(f"{table}/batch={batch}").inputFiles()
+        files = spark.read.schema(f"{level} string").option("basePath", table).parquet(f"{table}/{level}={{{','.join(batches)}}}").inputFiles()
     except AnalysisException:  # nothing stored yet
         return {}
     folders: dict[str, set[str]] = {}
@@ -62,17 +62,16 @@ def _folders_of_batch(spark: SparkSession, table: str, batch: str) -> dict[str,
 def replace_batches(rows: DataFrame, table: str, partitions: list[str], batches: list[str], **options: str) -> None:
     """Store ``rows`` in ``table`` in place of all that it holds of ``batches``.
 
-    ``partitions`` starts with ``batch``. Partitions with new rows are replaced as the write commits.
-    Those of the same batches that get no row this time are then overwritten with empty files. A run
+    Batches are values of the first of the ``partitions``. Partitions with new rows are replaced as the write
+    commits. Those of the same batches that get no row this time are then overwritten with empty files. A run
     that stops in between leaves old rows, which the next run of the batch replaces.
     """
-    spark = rows.sparkSession
-    before = {b: _folders_of_batch(spark, table, b) for b in batches}
+    spark, level = rows.sparkSession, partitions[0]
+    before = _folders_of_batches(spark, table, level, batches) if batches else {}
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**options)
     writer.partitionBy(*partitions).parquet(table)
-    nothing = rows.drop(*partitions).limit(0)
-    for batch, old in before.items():
-        if old:
-            now = _folders_of_batch(spark, table, batch)
-            for folder in (f for f, names in old.items() if now.get(f) == names):
-                nothing.write.mode("overwrite").parquet(folder)
+    if before:
+        nothing = rows.drop(*partitions).limit(0)
+        now = _folders_of_batches(spark, table, level, batches)
+        for folder in (f for f, names in before.items() if now.get(f) == names):
+            nothing.write.mode("overwrite").parquet(folder)

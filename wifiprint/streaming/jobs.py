@@ -92,13 +92,13 @@ def client_log_stream_ingest(
         checked = cl.validated(raw_log_scan(batch)).withColumn("batch", F.lit(label))
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good = checked.where(F.col("reason").isNull())
-            ingest.write_scans(cl.decode(good, zone, keep=["batch"]), table, [label])
+            decoded = cl.decode(checked.where(F.col("reason").isNull()), zone, keep=["batch", *cl.SUMMARY_LAYOUT])
+            ingest.write_scans(decoded.drop(*cl.SUMMARY_LAYOUT), table, [label])
             ingest.write_rejects(
                 checked.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "batch", "reason"),
                 rejects, [label],
             )
-            _overwrite_batch(cl.ingest_summary(good, zone).withColumn("batch", F.lit(label)), summary, ["batch"])
+            _overwrite_batch(cl.ingest_summary(decoded).withColumn("batch", F.lit(label)), summary, ["batch"])
         finally:
             checked.unpersist()
 
