@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wifiprint.plans.build_sql import _BOXES, _FEATURES, _GOOD, _LAT16, _LON16, _OBS, _TYPES_DEFAULT, WINDOW_HI, WINDOW_LO
+from wifiprint.plans.build_sql import _BOXES, _FEATURES, _GOOD, _LAT16, _LON16, _OBS, _STATS, _TYPES_DEFAULT, _UNION, WINDOW_HI, WINDOW_LO
 
 _ALL_DAYS = _OBS.replace(f"SELECT * FROM wifi_scans WHERE collect_dt BETWEEN {WINDOW_LO} AND {WINDOW_HI}", "SELECT * FROM wifi_scans")
 
@@ -43,8 +43,25 @@ away AS (
 quartiles AS (SELECT area_id, quantile_cont(off_m, 0.25) AS q1, quantile_cont(off_m, 0.75) AS q3 FROM away GROUP BY area_id)
 SELECT area_id, tp_id, n_aps, off_m, off_m > q3 + 1.5 * (q3 - q1) AS suspect FROM away JOIN quartiles USING (area_id)"""
 
+_PRESETS = {
+    "client_tagged": "'1','2','3','4','5','50'", "client_partner": "'1','2','3','4','5','60'", "partner": "'60'", "tagged": "'50'",
+}
+
+
+def _preset(name: str, types: str) -> str:
+    """What one choice of feeds gives; the partner feed joins the good scans before areas are assigned."""
+    stages = _STATS.replace(_GOOD, _UNION).replace(_TYPES_DEFAULT, f"WHERE g.collecttype IN ({types})")
+    return f"""SELECT * FROM (WITH {stages},
+kept AS (SELECT area_id, count(*) AS n_obs, count(DISTINCT apMACAddress) AS n_aps FROM stationary GROUP BY area_id)
+SELECT '{name}' AS preset, area_id, n_scans, coalesce(n_obs, 0) AS n_obs, coalesce(n_aps, 0) AS n_aps
+FROM (SELECT area_id, count(*) AS n_scans FROM area_scans GROUP BY area_id) LEFT JOIN kept USING (area_id))"""
+
+
+FEED_DATASET_COMPARISON = " UNION ALL ".join(_preset(*p) for p in _PRESETS.items())
+
 ORACLES = {
     "ap_daily_statistics": AP_DAILY_STATISTICS,
     "area_survey_map": AREA_SURVEY_MAP,
+    "feed_dataset_comparison": FEED_DATASET_COMPARISON,
     "survey_point_outliers": SURVEY_POINT_OUTLIERS,
 }
