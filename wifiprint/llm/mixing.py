@@ -132,7 +132,7 @@ def mix_documents(docs: DataFrame, **settings: object) -> DataFrame:
     """``docs`` as the mix holds them: each row as often as :func:`mix_copies` takes it, with
     all its columns. Rows without a ``doc_id``, or with the same one, count each for itself.
 
-    The rows come in a random but repeatable order, so that copies of a document lie far apart."""
+    Each partition is sorted by a hash of row and copy, so that copies of a document lie far apart."""
     row, key, times = (free_name(docs.columns, name) for name in ("mixed_row", "mixed_key", "mixed_times"))
     # Stored, so that the numbers stay with their rows.
     rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "mix_rows")
@@ -141,7 +141,6 @@ def mix_documents(docs: DataFrame, **settings: object) -> DataFrame:
         rows.join(copies.where(F.col(times) > 0), F.col(row) == F.col(key))
         .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))))
         .withColumn(key, F.xxhash64(row, times))
-        .repartition(key)
         .sortWithinPartitions(key)
         .drop(row, key, times)
     )

@@ -103,11 +103,12 @@ def piece_size(rest: int, capacity: int) -> int:
 
 
 class _Packer:
-    """The open sequences of one worker, at most one for each piece size."""
+    """The open sequences of one worker: one for each piece size, and a second one for pieces that the first
+    holds already, so that copies of a document do not meet in a sequence."""
 
     def __init__(self, capacity: int, first_id: int):
         self.capacity, self.next_id = capacity, first_id
-        self.open: dict[int, list[tuple]] = {}
+        self.open: dict[tuple[int, bool], dict] = {}
         self.done: list[tuple] = []
 
     def close(self, pieces: list[tuple]) -> None:
@@ -121,16 +122,20 @@ class _Packer:
         tokens, start = len(ids) // 4, 0
         while start < tokens:
             size = piece_size(min(tokens - start, self.capacity), self.capacity)
-            own = self.open.setdefault(size, [])
-            own.append((doc_id, start, ids[4 * start : 4 * (start + size)], tokens))
+            again = (doc_id, start) in self.open.get((size, False), ())
+            own = self.open.setdefault((size, again), {})
+            # A third copy, and any piece without a doc_id, needs a key of its own.
+            key = (doc_id, start) if doc_id is not None and (doc_id, start) not in own else (None, len(own))
+            own[key] = (doc_id, start, ids[4 * start : 4 * (start + size)], tokens)
             if len(own) == self.capacity // size:
-                self.close(self.open.pop(size))
+                self.close(list(self.open.pop((size, again)).values()))
             start += size
 
     def finish(self) -> None:
         """String the unfilled sequences together, cut them at the capacity, and the last
         at powers of two, which need no padding."""
-        rest = [p for size in sorted(self.open, reverse=True) for p in self.open[size]]
+        in_order = sorted(self.open, key=lambda kind: (kind[1], -kind[0]))
+        rest = [p for kind in in_order for p in self.open[kind].values()]
         self.open = {}
         left = sum(len(p[2]) for p in rest) // 4
         room = own = None
