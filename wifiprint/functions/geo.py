@@ -55,15 +55,10 @@ def ring_edges(ring: Column) -> Column:
         (n > 1) & (F.element_at(verts, 1) == F.element_at(verts, -1)),
         F.slice(verts, 1, n - 1),
     ).otherwise(verts)
-    m = F.size(closed)
-    return F.transform(
-        closed,
-        lambda v, i: F.struct(
-            v["x"].alias("x1"),
-            v["y"].alias("y1"),
-            F.get(closed, F.pmod(i + 1, m))["x"].alias("x2"),
-            F.get(closed, F.pmod(i + 1, m))["y"].alias("y2"),
-        ),
+    following = F.concat(F.slice(closed, 2, F.greatest(n, F.lit(1))), F.slice(closed, 1, 1))
+    return F.zip_with(
+        closed, following,
+        lambda v, w: F.struct(v["x"].alias("x1"), v["y"].alias("y1"), w["x"].alias("x2"), w["y"].alias("y2")),
     )
 
 
@@ -72,26 +67,53 @@ def _cross(e: Column, px: Column, py: Column) -> Column:
     return (e["x2"] - e["x1"]) * (py - e["y1"]) - (px - e["x1"]) * (e["y2"] - e["y1"])
 
 
-def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
-    """True when (px, py) lies in the ring's interior; points on an edge or a vertex
-    are outside.  Crossing-number test without division, valid for concave rings."""
+def _left_of(e: Column, px: Column, py: Column) -> Column:
+    """Whether the point lies left of the edge's line. A point on the line counts as moved up by a hair, and right by
+    much less than that, so that every point has a side."""
+    z = _cross(e, px, py)
+    return F.when(z != 0, z > 0).when(e["x1"] != e["x2"], e["x2"] > e["x1"]).otherwise(e["y2"] < e["y1"])
+
+
+def corner_inside(edges: Column, px: Column, py: Column) -> Column:
+    """Whether the point, moved by a hair as in :func:`_left_of`, lies in the ring. Only edges that reach the point's
+    latitude matter."""
+    return F.aggregate(
+        edges, F.lit(False),
+        lambda inside, e: inside != (((e["y1"] > py) != (e["y2"] > py)) & (_left_of(e, px, py) == (e["y2"] > e["y1"]))),
+    )
+
+
+def touches_box(e: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """Whether the edge has a point in common with the closed rectangle."""
+    sides = [_cross(e, x, y) for x in (x1, x2) for y in (y1, y2)]
+    return (
+        (F.least(e["x1"], e["x2"]) <= x2) & (F.greatest(e["x1"], e["x2"]) >= x1)
+        & (F.least(e["y1"], e["y2"]) <= y2) & (F.greatest(e["y1"], e["y2"]) >= y1)
+        & (F.least(*sides) <= 0) & (F.greatest(*sides) >= 0)
+    )
+
+
+def strictly_inside(edges: Column, corner: Column, px: Column, py: Column) -> Column:
+    """True when (px, py) lies in the ring's interior; points on an edge or a vertex are outside.
+
+    ``corner`` (``x``, ``y``, ``inside``) is a point whose side is known. The way from there, first north or south and
+    then east or west, changes sides at each edge it crosses, so edges that do not touch the rectangle between the two
+    points may be missing. Exact without division, also for concave rings."""
+    cx, cy = corner["x"], corner["y"]
     on_edge = F.exists(
         edges,
         lambda e: (_cross(e, px, py) == 0)
         & px.between(F.least(e["x1"], e["x2"]), F.greatest(e["x1"], e["x2"]))
         & py.between(F.least(e["y1"], e["y2"]), F.greatest(e["y1"], e["y2"])),
     )
-    crossings = F.aggregate(
-        edges,
-        F.lit(0),
-        lambda acc, e: acc
-        + F.when(
-            ((e["y1"] > py) != (e["y2"] > py))
-            & (F.signum(_cross(e, px, py)) * F.signum(e["y2"] - e["y1"]) > 0),
-            1,
-        ).otherwise(0),
-    )
-    return (~on_edge) & (F.pmod(crossings, F.lit(2)) == 1)
+
+    def crossed(e: Column) -> Column:
+        turn = _left_of(e, cx, py)
+        upright = ((e["x1"] > cx) != (e["x2"] > cx)) & (_left_of(e, cx, cy) != turn)
+        level = ((e["y1"] > py) != (e["y2"] > py)) & (turn != _left_of(e, px, py))
+        return upright != level
+
+    return ~on_edge & F.aggregate(edges, corner["inside"], lambda inside, e: inside != crossed(e))
 
 
 def ring_bounds(ring: Column) -> dict[str, Column]:

@@ -12,6 +12,9 @@ broadcasts it while its size in bytes is below the session's threshold; beyond
 that the join is a sort-merge join, where adaptive execution splits a hot
 cell's partition.
 Boxes and polygons share one cell table, so scans are read and joined once.
+Each cell carries only those edges of a polygon that touch it, and whether its
+south-west corner lies inside: a long border is not copied to every cell, and
+cells wholly inside carry no edge at all.
 
 An area too large for the fine grid, often one with a mistyped bound, is entered in a grid of whole degrees or, if
 that is too fine as well, in a single cell for all positions. Scans are looked up in those grids that hold an area.
@@ -19,13 +22,16 @@ that is too fine as well, in a single cell for all positions. Scans are looked u
 
 from __future__ import annotations
 
+from decimal import Decimal
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wifiprint.functions.geo import DEGREE, MICRO, micro_degrees, ring_bounds, ring_edges, strictly_inside
+from wifiprint.functions.geo import (
+    DEGREE, MICRO, corner_inside, micro_degrees, ring_bounds, ring_edges, strictly_inside, touches_box,
+)
 from wifiprint.functions.numbers import trimmed_integer_of
 from wifiprint.schema import AREA_SCAN_FIELDS
 
@@ -79,69 +85,74 @@ _FARTHEST = 10_000 * MICRO
 _MOST_CELLS = 1024
 
 
-def _with_cells(areas: DataFrame, cell: int) -> DataFrame:
-    """One row per grid cell of each area, from its outer bounds ``lat_lo`` to ``lon_hi`` in micro-degrees. ``grid``
-    is the side of the cells; 0 stands for the one cell that holds everything."""
-    bounds = {c: F.greatest(F.least(c, F.lit(_FARTHEST)), F.lit(-_FARTHEST)) for c in ("lat_lo", "lat_hi", "lon_lo", "lon_hi")}
+_BOUNDS = ("lat_lo", "lat_hi", "lon_lo", "lon_hi")
 
-    def span(axis: str, side: int) -> tuple[Column, Column]:
-        return _int_cell(F.col(f"{axis}_lo"), side), _int_cell(F.col(f"{axis}_hi"), side)
+
+def _span(axis: str, side: int) -> tuple[Column, Column]:
+    return _int_cell(F.col(f"{axis}_lo"), side), _int_cell(F.col(f"{axis}_hi"), side)
+
+
+def _with_grid(areas: DataFrame, cell: int) -> DataFrame:
+    """``areas`` with the side of the cells that each is entered in, from its outer bounds ``lat_lo`` to ``lon_hi`` in
+    micro-degrees; 0 stands for the one cell that holds everything."""
+    bounds = {c: F.greatest(F.least(c, F.lit(_FARTHEST)), F.lit(-_FARTHEST)) for c in _BOUNDS}
 
     def count(side: int) -> Column:
-        (a, b), (c, d) = span("lat", side), span("lon", side)
+        (a, b), (c, d) = _span("lat", side), _span("lon", side)
         return (b - a + 1) * (d - c + 1)
 
     grid = F.when(count(cell) <= _MOST_CELLS, cell).when(count(MICRO) <= _MOST_CELLS, MICRO).otherwise(0)
-    sized = areas.withColumns(bounds).where("lat_lo <= lat_hi and lon_lo <= lon_hi").withColumn("grid", grid)
+    return areas.withColumns(bounds).where("lat_lo <= lat_hi and lon_lo <= lon_hi").withColumn("grid", grid)
+
+
+def _edge_of_cell(axis: str, step: int = 0) -> Column:
+    """The lower side of a cell in degrees, or with ``step`` 1 the upper side."""
+    micro = (F.col(f"cell_{axis}") + step) * F.col("grid")
+    return F.when(F.col("grid") == 0, F.lit(-9999 * (1 - 2 * step))).otherwise(micro.cast("decimal(16,0)") * F.lit(Decimal("0.000001"))).cast(DEGREE)
+
+
+def _with_cells(sized: DataFrame, cell: int) -> DataFrame:
+    """One row per grid cell of each area, with the part of its border that touches the cell."""
     zero = F.lit(0).cast("long")
-    for axis in ("lat", "lon"):
-        fine, coarse = (F.sequence(*span(axis, side)) for side in (cell, MICRO))
-        cells = F.when(F.col("grid") == cell, fine).when(F.col("grid") == MICRO, coarse).otherwise(F.array(zero))
-        sized = sized.withColumn(f"cell_{axis}", F.explode(cells))
-    return sized.drop(*bounds)
-
-
-_CELL_TABLE = T.StructType([
-    T.StructField("area_id", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("box_lat_lo", T.LongType()),
-    T.StructField("box_lat_hi", T.LongType()),
-    T.StructField("box_lon_lo", T.LongType()),
-    T.StructField("box_lon_hi", T.LongType()),
-    T.StructField("edges", T.ArrayType(T.StructType([
-        T.StructField(n, DEGREE) for n in ("x1", "y1", "x2", "y2")
-    ]))),
-    T.StructField("poly_lon_lo", DEGREE),
-    T.StructField("poly_lon_hi", DEGREE),
-    T.StructField("poly_lat_lo", DEGREE),
-    T.StructField("poly_lat_hi", DEGREE),
-])
-
-
-def area_cells(
-    boxes: DataFrame | None, polygons: DataFrame | None, cell: int = 10_000
-) -> DataFrame:
-    """One row per (area, grid cell) its bounding box touches.
+
+    def cells(axis: str) -> Column:
+        fine, coarse = (F.sequence(*_span(axis, side)) for side in (cell, MICRO))
+        return F.explode(F.when(F.col("grid") == cell, fine).when(F.col("grid") == MICRO, coarse).otherwise(F.array(zero)))
+
+    # First a row of cells, then its cells, so that each cell looks at the edges of its row only.
+    whole = F.col("grid") == 0
+    south, north, west, east = (_edge_of_cell(axis, step) for axis in ("lat", "lon") for step in (0, 1))
+    rows = sized.withColumn("cell_lat", cells("lat")).withColumn("edges", F.filter(
+        "edges", lambda e: whole | (F.least(e["y1"], e["y2"]) <= north) & (F.greatest(e["y1"], e["y2"]) >= south)
+    ))
+    corner = F.struct(west.alias("x"), south.alias("y"), corner_inside(F.col("edges"), west, south).alias("inside"))
+    clipped = rows.withColumn("cell_lon", cells("lon")).withColumns({
+        "corner": corner, "edges": F.filter("edges", lambda e: whole | touches_box(e, west, south, east, north)),
+    })
+    return clipped.where("kind = 'box' or corner.inside or size(edges) > 0").drop(*_BOUNDS)
+
+
+_EDGES = T.ArrayType(T.StructType([T.StructField(n, DEGREE) for n in ("x1", "y1", "x2", "y2")]))
+
+
+def _area_table(boxes: DataFrame | None, polygons: DataFrame | None) -> DataFrame:
+    """Rectangles and polygons in one table, with their outer bounds.
 
     ``boxes`` has the rectangle columns (text or typed); ``polygons`` has
     ``area_id`` and ``ring``.  A box whose lower bound exceeds its upper bound
     covers no cell and so matches nothing.
     """
-    _check_cell(cell)
     parts = []
     if boxes is not None:
         typed = boxes if dict(boxes.dtypes).get("latitude_wifi_1") == "bigint" else region_table(boxes)
         lat_lo, lat_hi = F.col("latitude_wifi_1"), F.col("latitude_wifi_2")
         lon_lo, lon_hi = F.col("longitude_wifi_1"), F.col("longitude_wifi_2")
-        null_deg = F.lit(None).cast(DEGREE)
         parts.append(typed.select(
             F.col("area_id"),
             F.lit("box").alias("kind"),
             lat_lo.alias("box_lat_lo"), lat_hi.alias("box_lat_hi"),
             lon_lo.alias("box_lon_lo"), lon_hi.alias("box_lon_hi"),
-            F.lit(None).cast(_CELL_TABLE["edges"].dataType).alias("edges"),
-            null_deg.alias("poly_lon_lo"), null_deg.alias("poly_lon_hi"),
-            null_deg.alias("poly_lat_lo"), null_deg.alias("poly_lat_hi"),
+            F.lit(None).cast(_EDGES).alias("edges"),
             lat_lo.alias("lat_lo"), lat_hi.alias("lat_hi"), lon_lo.alias("lon_lo"), lon_hi.alias("lon_hi"),
         ))
     if polygons is not None:
@@ -153,16 +164,14 @@ def area_cells(
             null_long.alias("box_lat_lo"), null_long.alias("box_lat_hi"),
             null_long.alias("box_lon_lo"), null_long.alias("box_lon_hi"),
             ring_edges(F.col("ring")).alias("edges"),
-            b["lon_lo"].alias("poly_lon_lo"), b["lon_hi"].alias("poly_lon_hi"),
-            b["lat_lo"].alias("poly_lat_lo"), b["lat_hi"].alias("poly_lat_hi"),
-            *(F.floor(micro_degrees(b[c])).cast("long").alias(c) for c in ("lat_lo", "lat_hi", "lon_lo", "lon_hi")),
+            *(F.floor(micro_degrees(b[c])).cast("long").alias(c) for c in _BOUNDS),
         ))
     if not parts:
         raise ValueError("need boxes, polygons or both")
     table = parts[0]
     for p in parts[1:]:
         table = table.unionByName(p)
-    return _with_cells(table, cell)
+    return table
 
 
 def _in_types(types: Iterable[str] | None) -> Column:
@@ -187,8 +196,9 @@ def assign_areas(
     Polygon rule: the point strictly inside the ring, for ``polygon_types``
     (every feed when None).  A scan in k areas gives k rows, duplicates kept.
     """
-    areas = area_cells(boxes, polygons, cell)
-    cells = areas.alias("a")
+    _check_cell(cell)
+    areas = _with_grid(_area_table(boxes, polygons), cell)
+    cells = _with_cells(areas, cell).alias("a")
     lat, lon = F.col("s.gt_point.lat"), F.col("s.gt_point.lon")
 
     def own_cell(degrees: str) -> Column:
@@ -211,9 +221,7 @@ def assign_areas(
     poly_hit = (
         (F.col("a.kind") == "polygon")
         & _in_types(polygon_types)
-        & lat.between(F.col("a.poly_lat_lo"), F.col("a.poly_lat_hi"))
-        & lon.between(F.col("a.poly_lon_lo"), F.col("a.poly_lon_hi"))
-        & strictly_inside(F.col("a.edges"), lon, lat)
+        & strictly_inside(F.col("a.edges"), F.col("a.corner"), lon, lat)
     )
     joined = s.join(
         cells,
