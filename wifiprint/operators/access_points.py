@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wifiprint.config import BuildParams
@@ -170,20 +170,50 @@ def merged_group_stats(daily: DataFrame, params: BuildParams = BuildParams()) ->
     )
 
 
+def _spread(d_lat: Column, d_lon: Column) -> Column:
+    return (F.sqrt(d_lat.cast("double") ** 2 + d_lon.cast("double") ** 2) / 10).cast("long")
+
+
 def grid_spread(group_stats: DataFrame, limit: int = 1130) -> DataFrame:
     """Per MAC across all areas: snapped ranges, spread and the movable flag."""
     per_mac = group_stats.groupBy("apMACAddress").agg(
         (F.max("lat_max") - F.min("lat_min")).alias("d_lat"),
         (F.max("lon_max") - F.min("lon_min")).alias("d_lon"),
     )
-    spread = (
-        F.sqrt(F.col("d_lat").cast("double") ** 2 + F.col("d_lon").cast("double") ** 2) / 10
-    ).cast("long")
+    spread = _spread(F.col("d_lat"), F.col("d_lon"))
     return per_mac.select(
         "apMACAddress", "d_lat", "d_lon", spread.alias("spread"), (spread > limit).alias("movable")
     )
 
 
+def relocations(obs: DataFrame, params: BuildParams = BuildParams()) -> DataFrame:
+    """Per movable MAC of the supported observations ``obs``: the first date that parts its rows into two places.
+
+    ``moved_dt`` is null for access points that are on the move all the time. A MAC is reduced to one row per day
+    before its days are compared."""
+    places = {"lat": _snap(_lat(), params.spread_scale, params.spread_cell), "lon": _snap(_lon(), params.spread_scale, params.spread_cell)}
+    days = obs.where("apMACAddress is not null").groupBy("apMACAddress", "collect_dt").agg(
+        F.count(F.lit(1)).alias("n"),
+        *(f(c).alias(f"{k}_{name}") for k, c in places.items() for name, f in (("min", F.min), ("max", F.max))),
+    )
+    by_day = Window.partitionBy("apMACAddress").orderBy("collect_dt")
+    before, since = by_day.rowsBetween(Window.unboundedPreceding, -1), by_day.rowsBetween(0, Window.unboundedFollowing)
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def movable(days: WindowSpec) -> Column:
+        ranges = (F.max(f"{k}_max").over(days) - F.min(f"{k}_min").over(days) for k in places)
+        return _spread(*ranges) > params.spread_limit
+
+    # Nothing lies before the first day, so its comparison is null.
+    parted = days.select(
+        "apMACAddress", "n", movable(whole).alias("movable"),
+        F.when(~movable(before) & ~movable(since), F.struct("collect_dt", F.sum("n").over(since).alias("n"))).alias("move"),
+    )
+    return parted.where("movable").groupBy("apMACAddress").agg(F.sum("n").alias("n_obs"), F.min("move").alias("move")).select(
+        "apMACAddress", "n_obs", F.col("move.collect_dt").alias("moved_dt"), F.col("move.n").alias("n_after")
+    )
+
+
 def _attach(obs: DataFrame, groups: DataFrame) -> DataFrame:
     """Inner join of observations to kept groups on (area, MAC, SSID), NULL-safe on
     the SSID, adding the group's centre."""
