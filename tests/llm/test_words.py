@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -30,6 +31,16 @@ def test_pieces_cut_no_word(monkeypatch):
     assert words.split_words(text).hash.tolist() == whole.hash.tolist()
 
 
+def test_splitting_needs_little_memory():
+    text = pa.array([("x" * 999 + " ") * 1000] * 4)
+    words._powers.cache_clear()
+    tracemalloc.start()
+    words.split_words(text)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 20_000_000
+
+
 def test_short_texts_have_one_shingle():
     hashes, rows = words.shingles(words.split_words(pa.array(["a b", "a b c d e f", "", "a b"])), 5)
     assert rows.tolist() == [0, 1, 1, 3]

@@ -23,6 +23,8 @@ VOCABULARY = "word_bpe_49k.json"
 
 #: Words whose ids a worker remembers. It starts anew when full, so this bounds memory only.
 _REMEMBERED_WORDS = 3_000_000
+#: Text bytes tokenised at a time, unless a single text is longer.
+_TEXT_AT_ONCE = 1 << 20
 _ROWS_OUT = 4096
 #: Latin letters alone or ASCII punctuation alone.
 _PLAIN = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[!-&(-/:-;=?@\[-`{}~]+")
@@ -195,7 +197,7 @@ def _packing(vocabulary: object, capacity: int, end_id: int) -> Callable:
 
         for batch in batches:
             kind = batch.schema.field("doc_id").type
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _TEXT_AT_ONCE):
                 ids_of = words.documents(part.column("text"))
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), ids_of, strict=True):
                     packer.add(doc_id, ids + end)
