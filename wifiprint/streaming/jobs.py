@@ -35,26 +35,29 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 EPOCH_SECONDS_PATTERN = r"^[0-9]{10}\z"
+# Landed files are taken up to this size at a time. Every micro-batch plans its work, commits its state and writes its own
+# partitions, so with few files in each, a backlog takes as long as its number of files.
+BYTES_PER_TRIGGER = 1 << 30
 
 
 # --- sources -----------------------------------------------------------------------
 
-def lines_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+def lines_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Landed Parquet files of feed lines ``(file_path, line_no, line)``; each
     landed file holds whole feed files."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(landing)
     )
 
 
-def text_lines_stream(spark: SparkSession, root: str, files_per_trigger: int = 100) -> DataFrame:
+def text_lines_stream(spark: SparkSession, root: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """Raw feed text files landing under ``root/inbox/<day>/<folder>/``, each
     read whole and numbered by line."""
     files = (
         spark.readStream.format("text").option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .load(f"{root.rstrip('/')}/inbox/*/*/")
         .select("value", "_metadata")
     )
