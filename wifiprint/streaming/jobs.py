@@ -64,9 +64,11 @@ def text_lines_stream(spark: SparkSession, root: str, bytes_per_trigger: int = B
     return lines_of_text_files(files, root)
 
 
-def scans_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+def scans_stream(
+    spark: SparkSession, landing: str, schema: T.StructType, bytes_per_trigger: int = BYTES_PER_TRIGGER
+) -> DataFrame:
     """Landed Parquet files of scan-table rows."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(landing)
 
 
 def _batch_label(feed: str, batch_id: int) -> str:
